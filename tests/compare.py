@@ -49,8 +49,19 @@ def _close(a, b) -> bool:
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, repr(v)) if not isinstance(v, (int, float)) else (1, f"{v:.4e}")
-                 for v in row)
+    out = []
+    for v in row:
+        if v is None:
+            out.append((0, 0, ""))
+        elif isinstance(v, bool):
+            out.append((1, int(v), ""))
+        elif isinstance(v, int):
+            out.append((1, v, ""))
+        elif isinstance(v, float):
+            out.append((1, float(f"{v:.4g}"), ""))
+        else:
+            out.append((2, 0, repr(v)))
+    return tuple(out)
 
 
 def assert_same(spark_df, root: str, sql: str) -> None:
