@@ -28,6 +28,9 @@ def prefix_counts(df: DataFrame, keys: list[str], order: str, weight: str, out:
     ``percentile_approx``; the running sum runs within ``(keys, bucket)`` and
     the exclusive running total of earlier buckets is joined back.
     """
+    if not keys:
+        keyed = df.withColumn("_all", F.lit(0))
+        return prefix_counts(keyed, ["_all"], order, weight, out, buckets).drop("_all")
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.groupBy(*keys).agg(F.percentile_approx(order, probs, 10000).alias("_bounds"))
     tagged = (df.join(bounds, keys, "left")
@@ -168,3 +171,13 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
     g = pos.groupBy(*keys).agg(*aggs)
     return g.select(*keys, *[(F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(nm)
                              for i, nm in enumerate(names)])
+
+
+def row_positions(df: DataFrame, keys: list[str], order: str, tie: str, out: str = "pos") -> DataFrame:
+    """0-based position of each row within ``keys`` by ``order`` then ``tie``,
+    without sorting a whole group in one task: rows before a value come from
+    ``prefix_counts``; rows sharing a value are numbered among themselves."""
+    counts = df.groupBy(*keys, order).agg(F.count(F.lit(1)).alias("_c"))
+    before = prefix_counts(counts, keys, order, "_c", out="_before").drop("_c")
+    within = F.row_number().over(W.partitionBy(*keys, order).orderBy(tie)) - 1
+    return df.join(before, keys + [order], "left").withColumn(out, F.col("_before") + within).drop("_before")
