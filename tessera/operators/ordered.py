@@ -73,9 +73,9 @@ def pareto_cut(counts: DataFrame, level: str, n: str, limit: float) -> DataFrame
 
 
 def active_count(starts_stops: DataFrame, start: str, stop: str, day: str = "day") -> DataFrame:
-    """Entities open over time: +1 at each start, -1 after each stop, summed
+    """Entities open over time: +1 at each start, -1 at each stop, summed
     per day and accumulated. Returns one row per day that is a start or stop;
-    an entity still counts on its stop day."""
+    an entity no longer counts on its stop day."""
     events = starts_stops.select(F.explode(F.array(
         F.struct(F.col(start).alias(day), F.lit(1).alias("s"), F.lit(0).alias("e")),
         F.struct(F.col(stop).alias(day), F.lit(0).alias("s"), F.lit(1).alias("e")))).alias("ev")).select("ev.*")
