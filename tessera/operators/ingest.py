@@ -54,13 +54,17 @@ def merge_by_key(spark: SparkSession, incoming: DataFrame, target: str, keys: li
     ``partition_col``: per key, the row with the greatest ``order`` wins."""
     shared_dir(spark)
     cols = incoming.columns
+    # Incoming rows win over stored rows that tie with them on ``order``.
+    fresh = incoming.withColumn("_pri", F.lit(1))
     if _exists(spark, target):
-        current = spark.read.parquet(target).select(*cols)
+        current = spark.read.parquet(target).select(*cols).withColumn("_pri", F.lit(0))
         parts = incoming.select(partition_col).distinct()
         current = current.join(parts, partition_col, "left_semi")
-        merged = latest_per_key(current.unionByName(incoming), keys, order)
+        both = current.unionByName(fresh)
     else:
-        merged = latest_per_key(incoming, keys, order)
+        both = fresh
+    rank = F.struct(F.col(order), F.col("_pri")) if order else F.col("_pri")
+    merged = latest_per_key(both.withColumn("_rank", rank).drop("_pri"), keys, "_rank").drop("_rank")
     # Materialise reliably before overwriting partitions that were just read.
     merged = merged.repartition(partition_col).checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -325,3 +325,21 @@ SELECT m.target, n_train, n_test, null_value,
    (SELECT sqrt(avg((ln(1 + v) - m.null_value) ^ 2)) FROM l WHERE l.target = m.target AND date_time >= TIMESTAMP '2021-10-01') END AS rmse
 FROM m
 """
+
+
+def sensor_stream_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the feed into a per-station daily summary that late and
+    re-sent readings correct; returns the output table."""
+    from tessera.streaming import sensor_daily as SD
+    base = I.table_location(spark, "sensor_stream_daily", root)
+    SD.run_stream(spark, f"{root.rstrip('/')}/sensor_readings.parquet", f"{base}/latest", f"{base}/daily",
+                  f"{base}/_checkpoint")
+    return SD.read_output(spark, f"{base}/daily")
+
+
+SENSOR_STREAM_DAILY_SQL = f"""
+WITH c AS {LATEST_SQL}
+SELECT station_id, date_time::DATE AS day, count(DISTINCT date_time) AS n_hours, avg(target_carbon_monoxide) AS co_mean,
+       max(sensor_1) AS sensor_1_max, max(loaded_at) AS last_loaded
+FROM c GROUP BY 1, 2
+"""

@@ -38,7 +38,10 @@ def shared_dir(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_KEY} must name a shared folder on a cluster")
         value = tempfile.mkdtemp(prefix="tessera-")
-        spark.conf.set(CHECKPOINT_KEY, value)
+        try:
+            spark.conf.set(CHECKPOINT_KEY, value)
+        except Exception:
+            pass  # a core setting some deployments lock; the context setting below still applies
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")

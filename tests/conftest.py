@@ -1,9 +1,7 @@
 import os
-import tempfile
-
 import pytest
 
-from tessera.session import build_session
+from tessera.session import build_session, shared_dir
 
 
 def data_root(scale: str = "sf0.01") -> str:
@@ -15,8 +13,7 @@ def data_root(scale: str = "sf0.01") -> str:
 def spark():
     session = build_session("local[4]", shuffle_partitions=4, app="tessera-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tessera-test-"))
+    shared_dir(session)
     yield session
 
 
