@@ -181,3 +181,45 @@ SELECT id, avg(CASE WHEN room_type = 'Entire home/apt' THEN 1.0 ELSE 0.0 END) AS
        avg(CASE WHEN room_type = 'Hotel room' THEN 1.0 ELSE 0.0 END) AS share_hotel
 FROM d WHERE r <= 10 GROUP BY id
 """
+
+
+def name_tokens():
+    from tessera.functions.text import word_runs
+    return word_runs("name")
+
+
+def listing_word_room_share(spark: SparkSession, root: str, min_n: int = 100) -> DataFrame:
+    """Smoothed share of each listing-name word across room types, over cells
+    with at least ``min_n`` occurrences."""
+    from tessera.operators import textops as T
+    d = listings(spark, root).select("room_type", name_tokens().alias("tokens"))
+    counts = T.word_counts(d, "tokens", ["room_type"])
+    return T.smoothed_class_share(counts, "word", "room_type", "n", min_n).select("word", "room_type", "n", "share")
+
+
+LISTING_WORD_ROOM_SHARE_SQL = """
+WITH w AS (SELECT room_type, unnest(regexp_extract_all(lower(name), '[\\p{L}\\p{N}]+')) AS word FROM listings
+           WHERE name IS NOT NULL),
+c AS (SELECT word, room_type, count(*) AS n FROM w GROUP BY 1, 2 HAVING count(*) >= 100)
+SELECT word, room_type, n, (n + 1.0) / (sum(n) OVER (PARTITION BY word) + 1.0) AS share FROM c
+"""
+
+
+def name_word_price_effects(spark: SparkSession, root: str, vocab_size: int = 50) -> DataFrame:
+    """Least squares of log1p price on counts of the most frequent
+    listing-name words; one coefficient row per word.
+
+    The vocabulary is a small aggregate (bounded by ``vocab_size``) that is
+    broadcast; per-listing counts are conditional sums by listing id."""
+    from tessera.operators.regression import ols_table
+    d = listings(spark, root).filter(F.col("price").isNotNull() & F.col("name").isNotNull()).select(
+        "id", "price", F.explode(name_tokens()).alias("word"))
+    vocab_rows = (d.groupBy("word").agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("n").desc(), F.col("word"))
+                  .limit(vocab_size).collect())
+    vocab = [r["word"] for r in vocab_rows]
+    kept = d.join(F.broadcast(spark.createDataFrame([(w,) for w in vocab], "word string")), "word", "left_semi")
+    wide = kept.groupBy("id").agg(F.first("price").alias("price"),
+                                  *[F.count_if(F.col("word") == F.lit(w)).alias(f"w{i}") for i, w in enumerate(vocab)])
+    wide = wide.withColumn("y", F.log1p("price"))
+    return ols_table(wide, [f"w{i}" for i in range(len(vocab))], "y", names=vocab,
+                     df_resid=None)

@@ -343,3 +343,18 @@ SELECT station_id, date_time::DATE AS day, count(DISTINCT date_time) AS n_hours,
        max(sensor_1) AS sensor_1_max, max(loaded_at) AS last_loaded
 FROM c GROUP BY 1, 2
 """
+
+
+def co_residual_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of the residuals of a linear log1p carbon monoxide model
+    on the five sensors with weather and hour of day."""
+    from tessera.operators.regression import ols_coefficients
+    d = latest_readings(spark, root).dropna(subset=["target_carbon_monoxide"] + SENSORS).withColumn(
+        "_y", F.log1p("target_carbon_monoxide"))
+    b0, b = ols_coefficients(d, SENSORS, "_y")
+    fitted = F.lit(b0)
+    for c, coef in zip(SENSORS, b):
+        fitted = fitted + F.lit(float(coef)) * F.col(c)
+    r = d.withColumn("residual", F.col("_y") - fitted).withColumn("hour", F.hour("date_time").cast("double"))
+    out = S.pearson_pairs(r, [(f, "residual") for f in WEATHER + ["hour"]])
+    return out.select(F.col("x").alias("feature"), "n", F.col("r").alias("corr"))
