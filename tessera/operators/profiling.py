@@ -38,7 +38,9 @@ def approx_cardinality(df: DataFrame, rsd: float = 0.01, exact_below: int = 200)
     estimates = {c: row[f"a{i}"] for i, c in enumerate(df.columns)}
     small = [c for c, v in estimates.items() if v < exact_below]
     if small:
-        exact = df.agg(*[F.count_distinct(F.col(f"`{c}`")).alias(f"e{i}") for i, c in enumerate(small)]).first()
+        # The sets are bounded by ``exact_below`` values each, so collecting
+        # them is cheap and avoids expanding rows once per distinct aggregate.
+        exact = df.agg(*[F.size(F.collect_set(F.col(f"`{c}`"))).alias(f"e{i}") for i, c in enumerate(small)]).first()
         for i, c in enumerate(small):
             estimates[c] = exact[f"e{i}"]
     spark = df.sparkSession

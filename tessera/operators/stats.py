@@ -111,22 +111,66 @@ def slope_when(y: str, x: str, cond: Column) -> list[Column]:
     return [F.regr_slope(yy, xx), F.regr_count(yy, xx), F.regr_sxx(yy, xx)]
 
 
+def pairwise_moments(df: DataFrame, cols: list[str]):
+    """Pairwise-complete moments of every column pair in one pass.
+
+    Each partition reduces its rows with NumPy to k-by-k matrices (counts of
+    rows where both are non-null, sums of x over those rows, sums of x^2 and
+    of x*y), after shifting each column by a rough centre from a first cheap
+    aggregate for numerical stability; the driver sums one small set of
+    matrices per partition.
+    """
+    import numpy as np
+    import pandas as pd
+    k = len(cols)
+    centre_row = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"c{i}") for i, c in enumerate(cols)]).first()
+    centre = np.array([centre_row[f"c{i}"] if centre_row[f"c{i}"] is not None else 0.0 for i in range(k)])
+    names = [f"c{i}" for i in range(k)]
+    src = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+
+    def part(batches):
+        n = np.zeros((k, k)); sx = np.zeros((k, k)); sxx = np.zeros((k, k)); sxy = np.zeros((k, k))
+        for b in batches:
+            if len(b) == 0:
+                continue
+            X = b[names].to_numpy(dtype=float, na_value=np.nan) - centre
+            M = ~np.isnan(X)
+            X0 = np.where(M, X, 0.0)
+            Mf = M.astype(float)
+            n += Mf.T @ Mf
+            sx += X0.T @ Mf
+            sxx += (X0 * X0).T @ Mf
+            sxy += X0.T @ X0
+        yield pd.DataFrame({"m": [np.concatenate([n.ravel(), sx.ravel(), sxx.ravel(), sxy.ravel()]).tolist()]})
+
+    rows = src.mapInPandas(part, "m array<double>").collect()
+    tot = np.sum([np.array(r["m"]) for r in rows], axis=0) if rows else np.zeros(4 * k * k)
+    n, sx, sxx, sxy = [tot[i * k * k:(i + 1) * k * k].reshape(k, k) for i in range(4)]
+    return n, sx, sxx, sxy
+
+
 def pearson_pairs(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
-    """Pearson r and n of each pair over its pairwise-complete rows, from
-    ``regr_*`` aggregates in one pass. r is NULL when n < 2 or a side is
-    constant."""
-    aggs = []
-    for i, (x, y) in enumerate(pairs):
-        aggs += [F.regr_count(y, x).alias(f"n{i}"), F.regr_sxx(y, x).alias(f"a{i}"),
-                 F.regr_syy(y, x).alias(f"b{i}"), F.regr_sxy(y, x).alias(f"c{i}")]
-    row = df.agg(*aggs)
-    structs = []
-    for i, (x, y) in enumerate(pairs):
-        r = F.when((F.col(f"n{i}") >= 2) & (F.col(f"a{i}") > 0) & (F.col(f"b{i}") > 0),
-                   F.col(f"c{i}") / F.sqrt(F.col(f"a{i}") * F.col(f"b{i}")))
-        r = F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
-        structs.append(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), F.col(f"n{i}").alias("n"), r.alias("r")))
-    return row.select(F.inline(F.array(*structs)))
+    """Pearson r and n of each pair over its pairwise-complete rows. r is
+    NULL when n < 2 or a side is constant over those rows."""
+    import numpy as np
+    cols = sorted({c for p in pairs for c in p})
+    idx = {c: i for i, c in enumerate(cols)}
+    n, sx, sxx, sxy = pairwise_moments(df, cols)
+    out = []
+    for x, y in pairs:
+        i, j = idx[x], idx[y]
+        m = n[i, j]
+        r = None
+        if m >= 2:
+            vx = sxx[i, j] - sx[i, j] ** 2 / m
+            vy = sxx[j, i] - sx[j, i] ** 2 / m
+            cxy = sxy[i, j] - sx[i, j] * sx[j, i] / m
+            scale_x = sxx[i, j] if sxx[i, j] > 0 else 1.0
+            scale_y = sxx[j, i] if sxx[j, i] > 0 else 1.0
+            if vx > 1e-12 * scale_x and vy > 1e-12 * scale_y:
+                r = float(np.clip(cxy / np.sqrt(vx * vy), -1.0, 1.0))
+        out.append((x, y, int(m), r))
+    return df.sparkSession.createDataFrame(out, "x string, y string, n bigint, r double")
 
 
 def corr_with_target(df: DataFrame, features: list[str], target: str) -> DataFrame:
