@@ -33,9 +33,19 @@ def raw_readings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "sensor_readings")
 
 
-def latest_readings(spark: SparkSession, root: str) -> DataFrame:
-    """One row per station and hour: the latest load wins, copies collapse."""
-    return I.latest_per_key(raw_readings(spark, root), KEYS, "loaded_at")
+def latest_readings(spark: SparkSession, root: str, cols: list[str] | None = None,
+                    by_station: bool = False) -> DataFrame:
+    """One row per station and hour: the latest load wins, copies collapse.
+
+    ``cols`` limits the carried columns (so the scan reads only those);
+    ``by_station`` hash-partitions by station first, so a later per-station
+    window reuses this one shuffle instead of adding a second."""
+    raw = raw_readings(spark, root)
+    if cols is not None:
+        raw = raw.select(*KEYS, *[c for c in cols if c not in KEYS and c != "loaded_at"], "loaded_at")
+    if by_station:
+        raw = raw.repartition("station_id")
+    return I.latest_per_key(raw, KEYS, "loaded_at")
 
 
 LATEST_SQL = """(SELECT * FROM sensor_readings QUALIFY row_number() OVER (PARTITION BY station_id, date_time
@@ -63,7 +73,7 @@ SENSOR_INGEST_LATEST_SQL = f"SELECT * FROM {LATEST_SQL}"
 def sensor_fill_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Each station's complete hourly series with flagged inserted hours and
     measures carried forward."""
-    clean = latest_readings(spark, root).select(*KEYS, *MEASURES)
+    clean = latest_readings(spark, root, MEASURES, by_station=True).select(*KEYS, *MEASURES)
     return TS.fill_gaps(clean, ["station_id"], "date_time", MEASURES).select(*KEYS, "is_gap", *MEASURES)
 
 
@@ -99,7 +109,7 @@ SELECT measure, dayofweek(date_time) IN (0, 6) AS weekend, ((hour(date_time) + 2
 def sensor_moving_average(spark: SparkSession, root: str) -> DataFrame:
     """Trailing 25-reading mean of each target per station, NULL until the
     window holds 25 non-null values."""
-    d = latest_readings(spark, root).select(*KEYS, *TARGETS)
+    d = latest_readings(spark, root, TARGETS, by_station=True).select(*KEYS, *TARGETS)
     names = {"target_carbon_monoxide": "co_ma25", "target_benzene": "benzene_ma25",
              "target_nitrogen_oxides": "nox_ma25"}
     for t, out in names.items():
@@ -200,7 +210,7 @@ def sensor_corr_deseasonalized(spark: SparkSession, root: str) -> DataFrame:
 
 def sensor_corr_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of every ordered pair of the eleven measures."""
-    return S.pearson_pairs(latest_readings(spark, root), [(x, y) for x in MEASURES for y in MEASURES])
+    return S.pearson_pairs(latest_readings(spark, root, MEASURES), [(x, y) for x in MEASURES for y in MEASURES])
 
 
 SENSOR_CORR_MATRIX_SQL = f"WITH c AS {LATEST_SQL} " + " UNION ALL ".join(
@@ -283,7 +293,7 @@ def sensor_pls(spark: SparkSession, root: str, components: int = 5) -> DataFrame
 
 def station_active_count(spark: SparkSession, root: str) -> DataFrame:
     """Stations reporting on each day that some station starts or stops."""
-    span = latest_readings(spark, root).groupBy("station_id").agg(
+    span = latest_readings(spark, root, []).groupBy("station_id").agg(
         F.to_date(F.min("date_time")).alias("start"), F.to_date(F.max("date_time")).alias("stop"))
     return O.active_count(span, "start", "stop", "day").orderBy("day")
 
@@ -299,7 +309,7 @@ def sensor_null_model_rmse(spark: SparkSession, root: str,
                            split: dt.datetime = dt.datetime(2021, 10, 1)) -> DataFrame:
     """RMSE on the log1p scale of the naive forecast (training mean of
     log1p target) for each pollutant, training before ``split``."""
-    c = latest_readings(spark, root)
+    c = latest_readings(spark, root, TARGETS)
     long = unpivot(c.select("date_time", *TARGETS), ["date_time"], TARGETS, "target", "v").filter(
         F.col("v").isNotNull()).withColumn("ly", F.log1p("v")).withColumn(
         "is_train", F.col("date_time") < F.lit(split))
