@@ -34,8 +34,15 @@ def approx_cardinality(df: DataFrame, rsd: float = 0.01, exact_below: int = 200)
     """Approximate distinct non-null count per column (HyperLogLog++ with
     relative standard deviation ``rsd``). Columns estimated under
     ``exact_below`` values are recounted exactly, which is cheap for them."""
-    row = df.agg(*[F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"a{i}") for i, c in enumerate(df.columns)]).first()
-    estimates = {c: row[f"a{i}"] for i, c in enumerate(df.columns)}
+    # Long form keeps one sketch per column as a grouped aggregate, which is
+    # far cheaper than one very wide row of sketches. The text form of a
+    # value is distinct exactly when the stored value is.
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").cast("string").alias("v")) for c in df.columns
+    ])).alias("kv")).select("kv.*")
+    rows = long.groupBy("column").agg(F.approx_count_distinct("v", rsd).alias("a")).collect()
+    estimates = {c: 0 for c in df.columns}
+    estimates.update({r["column"]: r["a"] for r in rows})
     small = [c for c, v in estimates.items() if v < exact_below]
     if small:
         # The sets are bounded by ``exact_below`` values each, so collecting
