@@ -34,3 +34,13 @@ def kfold(df: DataFrame, key: str, seed: int, v: int = 10, strata: str | None =
     u = df.withColumn("_u", seeded_uniform(seed, key))
     pos = row_positions(u, keys, "_u", key, out="_pos")
     return pos.withColumn(out, F.pmod(F.col("_pos"), F.lit(v)).cast("int")).drop("_u", "_pos")
+
+
+def shuffle_splits(df: DataFrame, key: str, seeds: list[int], p: float) -> DataFrame:
+    """Repeated independent holdouts: one ``split`` index per seed and an
+    ``is_train`` flag, stacked (rows appear once per repeat)."""
+    parts = [split_random(df, key, s, p).withColumn("split", F.lit(i)) for i, s in enumerate(seeds)]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
