@@ -65,3 +65,23 @@ def test_udf_hooks_and_repeated_holdouts(spark):
     reps = Rs.shuffle_splits(spark.range(1000).withColumnRenamed("id", "k"), "k", [1, 2], 0.8)
     shares = {r.split: r.s for r in reps.groupBy("split").agg(F.avg(F.col("is_train").cast("double")).alias("s")).collect()}
     assert set(shares) == {0, 1} and all(0.7 < v < 0.9 for v in shares.values())
+
+
+def test_natural_spline_is_linear_beyond_boundaries(spark):
+    rows = [(float(v),) for v in np.linspace(0, 10, 101)]
+    df = spark.createDataFrame(rows, "x double")
+    knots = Fe.spline_knots(df, "x", 4)
+    assert len(knots) == 5 and knots[0] == 0.0 and knots[-1] == 10.0
+    out = spark.createDataFrame([(v,) for v in [11.0, 12.0, 13.0, 14.0]], "x double").select(
+        *Fe.natural_spline_basis("x", knots)).toPandas().values
+    assert out.shape[1] == 4
+    assert np.allclose(np.diff(out, n=2, axis=0), 0.0, atol=1e-9)
+
+
+def test_multi_hot_top_values(spark):
+    df = spark.createDataFrame([("a", "b"), ("a", "c"), ("a", None), ("d", "b")], "j1 string, j2 string")
+    multi = Fe.multi_hot_model(df, ["j1", "j2"], top=2)
+    vocab = multi.stages[1].vocabulary
+    assert vocab == ["a", "b"]
+    vecs = [r.multi_hot.toArray().tolist() for r in multi.transform(df).collect()]
+    assert vecs == [[1.0, 1.0], [1.0, 0.0], [1.0, 0.0], [0.0, 1.0]]
