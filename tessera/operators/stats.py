@@ -230,3 +230,48 @@ def normal_p(z: Column) -> Column:
 
 
 SQRT2 = math.sqrt(2.0)
+
+
+def anova_two_way(df: DataFrame, value: str, a: str, b: str) -> DataFrame:
+    """Sequential (type I) ANOVA of ``value`` on factors a, b and their
+    interaction, in that order.
+
+    Rows reduce to per-cell counts, sums and sums of squares in one grouped
+    aggregate; the cell table (levels of a times levels of b) is small, and
+    the nested weighted fits on cell means give each term's sum of squares.
+    """
+    import numpy as np
+    cells = (df.filter(F.col(value).isNotNull()).groupBy(a, b)
+             .agg(F.count(F.lit(1)).alias("n"), F.sum(value).alias("s"), F.sum(F.col(value) ** 2).alias("ss"))
+             .collect())
+    n = np.array([c["n"] for c in cells], float)
+    mean = np.array([c["s"] for c in cells]) / n
+    la = sorted({c[a] for c in cells}, key=str)
+    lb = sorted({c[b] for c in cells}, key=str)
+    A = np.array([[float(c[a] == lv) for lv in la[1:]] for c in cells]).reshape(len(cells), -1)
+    B = np.array([[float(c[b] == lv) for lv in lb[1:]] for c in cells]).reshape(len(cells), -1)
+    one = np.ones((len(cells), 1))
+    total_n = n.sum()
+    grand = (n * mean).sum() / total_n
+
+    def fitted_ss(X):
+        w = np.sqrt(n)
+        beta, *_ = np.linalg.lstsq(X * w[:, None], mean * w, rcond=None)
+        fit = X @ beta
+        rank = np.linalg.matrix_rank(X * w[:, None])
+        return float((n * (fit - grand) ** 2).sum()), int(rank)
+
+    ss_a, r_a = fitted_ss(np.hstack([one, A]))
+    ss_ab, r_ab = fitted_ss(np.hstack([one, A, B]))
+    ss_cells, r_cells = float((n * (mean - grand) ** 2).sum()), len(cells)
+    within = float(sum(c["ss"] for c in cells) - (n * mean ** 2).sum())
+    rows = [(a, r_a - 1, ss_a), (b, r_ab - r_a, ss_ab - ss_a), (f"{a}:{b}", r_cells - r_ab, ss_cells - ss_ab),
+            ("Residuals", int(total_n) - r_cells, within)]
+    spark = df.sparkSession
+    t = spark.createDataFrame([(nm, int(d), float(s)) for nm, d, s in rows], "term string, df bigint, sum_sq double")
+    t = t.withColumn("mean_sq", F.try_divide(F.col("sum_sq"), F.col("df").cast("double")))
+    res_ms = within / (int(total_n) - r_cells) if int(total_n) > r_cells else None
+    f = F.when(F.col("term") != "Residuals", F.try_divide(F.col("mean_sq"), F.lit(res_ms)))
+    t = t.withColumn("f_value", f)
+    return t.withColumn("p_value", F.when(F.col("term") != "Residuals", D.f_upper_p(
+        F.col("f_value"), F.col("df").cast("double"), F.lit(float(int(total_n) - r_cells)))))

@@ -142,3 +142,8 @@ def survival_split_stratified(spark: SparkSession, root: str, seed: int = 42, p:
 def fare_density(spark: SparkSession, root: str) -> DataFrame:
     """Gaussian kernel density of fare per class on a 512-point grid."""
     return Dist.kernel_density(passengers(spark, root), "Pclass", "Fare")
+
+
+def age_sex_class_anova(spark: SparkSession, root: str) -> DataFrame:
+    """Sequential two-way ANOVA of age on sex, class and their interaction."""
+    return S.anova_two_way(passengers(spark, root), "Age", "Sex", "Pclass")

@@ -85,3 +85,27 @@ def test_multi_hot_top_values(spark):
     assert vocab == ["a", "b"]
     vecs = [r.multi_hot.toArray().tolist() for r in multi.transform(df).collect()]
     assert vecs == [[1.0, 1.0], [1.0, 0.0], [1.0, 0.0], [0.0, 1.0]]
+
+
+def test_two_way_anova_matches_numpy(spark):
+    rng = np.random.default_rng(5)
+    a = rng.choice(["f", "m"], 400)
+    b = rng.choice([1, 2, 3], 400, p=[0.2, 0.3, 0.5])
+    y = 30 + 5 * (a == "m") + 3 * b + rng.normal(0, 4, 400)
+    df = spark.createDataFrame(pd.DataFrame({"a": a, "b": b, "y": y}))
+    from tessera.operators.stats import anova_two_way
+    got = {r.term: r for r in anova_two_way(df, "y", "a", "b").collect()}
+
+    def rss(X):
+        beta, *_ = np.linalg.lstsq(X, y, rcond=None)
+        return ((y - X @ beta) ** 2).sum()
+
+    one = np.ones((400, 1)); A = (a == "m").astype(float)[:, None]
+    B = np.column_stack([(b == 2), (b == 3)]).astype(float)
+    AB = A * B
+    r0, r1, r2, r3 = rss(one), rss(np.hstack([one, A])), rss(np.hstack([one, A, B])), rss(np.hstack([one, A, B, AB]))
+    assert math.isclose(got["a"].sum_sq, r0 - r1, rel_tol=1e-8)
+    assert math.isclose(got["b"].sum_sq, r1 - r2, rel_tol=1e-8)
+    assert math.isclose(got["a:b"].sum_sq, r2 - r3, rel_tol=1e-6)
+    assert math.isclose(got["Residuals"].sum_sq, r3, rel_tol=1e-8) and got["Residuals"].df == 394
+    assert got["a"].p_value < 1e-6 and got["a:b"].df == 2

@@ -74,3 +74,13 @@ def test_fare_density_matches_numpy(spark, root):
         x = g.x.values
         dens = np.exp(-0.5 * ((x[:, None] - f[None]) / h) ** 2).sum(1) / (len(f) * h * math.sqrt(2 * math.pi))
         assert np.max(np.abs(dens - g.density.values)) <= 1e-4 * dens.max()
+
+
+def test_age_anova_terms(spark, root):
+    rows = {r.term: r for r in Pa.age_sex_class_anova(spark, root).collect()}
+    assert set(rows) == {"Sex", "Pclass", "Sex:Pclass", "Residuals"}
+    _, ages = duck(root, "SELECT Age FROM passengers WHERE Age IS NOT NULL")
+    a = np.array([x[0] for x in ages])
+    total = ((a - a.mean()) ** 2).sum()
+    assert math.isclose(sum(r.sum_sq for r in rows.values()), total, rel_tol=1e-8)
+    assert rows["Residuals"].df == len(a) - 6
