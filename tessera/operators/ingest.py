@@ -1,15 +1,19 @@
 """Validated, idempotent loading: quarantine invalid rows and merge the rest
 into a key-unique Parquet table.
 
-The merge is "latest wins" per key over (rows already in the affected
-partitions) and (incoming rows). Re-running it with the same input, or after
-a failure part way, gives the same table: each run rewrites whole partitions
-from a reliable checkpoint, through Spark's dynamic partition overwrite.
+Tables are append-only: each merge writes the partitions it touches, merged
+"latest wins" per key over (the partition's current rows) and (incoming
+rows), into a new version folder ``v=<version>``; a reader takes every
+partition from the newest complete version holding it. Nothing is ever
+deleted or overwritten, a failed merge leaves no complete version behind,
+and re-running a merge with the same input gives the same table.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window as W
 from pyspark.sql import functions as F
@@ -48,31 +52,70 @@ def latest_per_key(df: DataFrame, keys: list[str], order: str | None) -> DataFra
     return df.groupBy(*keys).agg(best.alias("_r")).select(*keys, "_r.*").select(*df.columns)
 
 
+def _list_dirs(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [(st.getPath().getName(), st.getPath().toString()) for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
+def new_version() -> str:
+    """A sortable, unique version name."""
+    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
+def read_versioned(spark: SparkSession, target: str, partition_col: str, schema: str | None = None) -> DataFrame | None:
+    """The current table: each partition from the newest complete version.
+    With no version yet, an empty table of ``schema`` (or None)."""
+    latest: dict[str, tuple[str, str]] = {}
+    versions = sorted(d for d in _list_dirs(spark, target) if d[0].startswith("v="))
+    for _, vdir in versions:
+        if not _exists(spark, f"{vdir}/_SUCCESS"):
+            continue
+        for name, pdir in _list_dirs(spark, vdir):
+            if name.startswith(f"{partition_col}="):
+                latest[name] = (vdir, pdir)
+    if not latest:
+        return spark.createDataFrame([], schema) if schema else None
+    groups: dict[str, list[str]] = {}
+    for vdir, pdir in latest.values():
+        groups.setdefault(vdir, []).append(pdir)
+    parts = [spark.read.option("basePath", v).parquet(*ps) for v, ps in sorted(groups.items())]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def merge_by_key(spark: SparkSession, incoming: DataFrame, target: str, keys: list[str], partition_col: str,
                  order: str | None = None) -> None:
-    """Upsert ``incoming`` into the Parquet table at ``target`` partitioned by
-    ``partition_col``: per key, the row with the greatest ``order`` wins."""
-    shared_dir(spark)
+    """Upsert ``incoming`` into the versioned table at ``target``, partitioned
+    by ``partition_col``: per key, the row with the greatest ``order`` wins,
+    and an incoming row wins a tie with a stored one."""
     cols = incoming.columns
-    # Incoming rows win over stored rows that tie with them on ``order``.
     fresh = incoming.withColumn("_pri", F.lit(1))
-    if _exists(spark, target):
-        current = spark.read.parquet(target).select(*cols).withColumn("_pri", F.lit(0))
+    current = read_versioned(spark, target, partition_col)
+    if current is not None:
         parts = incoming.select(partition_col).distinct()
-        current = current.join(parts, partition_col, "left_semi")
+        current = current.select(*cols).join(parts, partition_col, "left_semi").withColumn("_pri", F.lit(0))
         both = current.unionByName(fresh)
     else:
         both = fresh
     rank = F.struct(F.col(order), F.col("_pri")) if order else F.col("_pri")
     merged = latest_per_key(both.withColumn("_rank", rank).drop("_pri"), keys, "_rank").drop("_rank")
-    # Materialise reliably before overwriting partitions that were just read.
-    merged = merged.repartition(partition_col).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(target))
+    (merged.repartition(partition_col).write.mode("errorifexists").partitionBy(partition_col)
+     .parquet(f"{target}/v={new_version()}"))
+
+
+def run_location(spark: SparkSession, name: str, source: str) -> str:
+    """A fresh folder for one run's outputs of job ``name`` on ``source``."""
+    return f"{table_location(spark, name, source)}/run-{new_version()}"
 
 
 def table_location(spark: SparkSession, name: str, source: str) -> str:
     """A location under the shared folder for table ``name`` built from
     ``source``; distinct sources get distinct tables."""
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/tables/{name}/{tag}"
+    return f"{shared_dir(spark)}/versioned/{name}/{tag}"

@@ -17,7 +17,7 @@ from tessera.operators import ingest as I
 from tessera.operators import stats as S
 from tessera.operators.joins import bounded_broadcast
 from tessera.operators.reshape import split_headers
-from tessera.sources.tables import read_table
+from tessera.sources.tables import SCHEMAS, read_table
 
 BEARINGS = {"LF": "left", "CF": "center", "RF": "right"}
 BB_TYPES = ["ground_ball", "fly_ball", "line_drive", "popup"]
@@ -289,8 +289,8 @@ def ingest_rules():
 
 
 def ingest_batted_balls(spark: SparkSession, root: str, target: str, quarantine: str) -> None:
-    """Validate the raw feed, write invalid rows with their reasons to
-    ``quarantine`` and merge the valid ones into ``target`` by bip_id,
+    """Validate the raw feed, write invalid rows with their reasons to a new
+    run folder under ``quarantine`` and merge the valid ones into ``target`` by bip_id,
     partitioned by game_date."""
     raw = balls(spark, root).distinct()
     parks = bounded_broadcast(read_table(spark, root, "parks").select("park", F.lit(True).alias("_known")))
@@ -298,7 +298,7 @@ def ingest_batted_balls(spark: SparkSession, root: str, target: str, quarantine:
     rules = [("unknown park", F.col("_known").isNull())] + ingest_rules()
     valid, invalid = quarantine_split_cols(raw, rules)
     cols = balls(spark, root).columns
-    invalid.select(*cols, "reason").write.mode("overwrite").parquet(quarantine)
+    invalid.select(*cols, "reason").write.mode("errorifexists").parquet(f"{quarantine}/run-{I.new_version()}")
     I.merge_by_key(spark, valid.select(*cols), target, ["bip_id"], "game_date")
 
 
@@ -313,7 +313,7 @@ def batted_ball_ingest(spark: SparkSession, root: str) -> DataFrame:
     quarantine = I.table_location(spark, "batted_balls_quarantine", root)
     ingest_batted_balls(spark, root, target, quarantine)
     cols = balls(spark, root).columns
-    return spark.read.parquet(target).select(*cols)
+    return I.read_versioned(spark, target, "game_date", SCHEMAS["batted_balls"]).select(*cols)
 
 
 BATTED_BALL_INGEST_SQL = f"""

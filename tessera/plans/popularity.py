@@ -121,10 +121,10 @@ def track_popularity_stack(spark: SparkSession, root: str) -> DataFrame:
     the predictions and blend weights."""
     frame = track_frame(spark, root).persist()
     stack = fit_stack(frame.filter(F.col("label").isNotNull()))
-    base = I.table_location(spark, "track_popularity_stack", root)
+    base = I.run_location(spark, "track_popularity_stack", root)
     spark.createDataFrame([("(Intercept)", stack[0])] + list(stack[1].items()), "term string, weight double") \
-        .write.mode("overwrite").parquet(f"{base}/weights")
-    predict_stack(stack, frame.filter(F.col("label").isNull())).write.mode("overwrite").parquet(f"{base}/predictions")
+        .write.mode("errorifexists").parquet(f"{base}/weights")
+    predict_stack(stack, frame.filter(F.col("label").isNull())).write.mode("errorifexists").parquet(f"{base}/predictions")
     frame.unpersist()
     return spark.read.parquet(f"{base}/predictions")
 

@@ -20,7 +20,7 @@ from tessera.operators import ordered as O
 from tessera.operators import stats as S
 from tessera.operators import timeseries as TS
 from tessera.operators.reshape import unpivot
-from tessera.sources.tables import read_table
+from tessera.sources.tables import SCHEMAS, read_table
 
 WEATHER = ["deg_C", "relative_humidity", "absolute_humidity"]
 SENSORS = ["sensor_1", "sensor_2", "sensor_3", "sensor_4", "sensor_5"]
@@ -64,7 +64,7 @@ def sensor_ingest_latest(spark: SparkSession, root: str) -> DataFrame:
     """Run the ingest into a table under the shared folder and return it."""
     target = I.table_location(spark, "sensor_readings_clean", root)
     ingest_readings(spark, root, target)
-    return spark.read.parquet(target).select(*raw_readings(spark, root).columns)
+    return I.read_versioned(spark, target, "day", SCHEMAS["sensor_readings"]).select(*raw_readings(spark, root).columns)
 
 
 SENSOR_INGEST_LATEST_SQL = f"SELECT * FROM {LATEST_SQL}"

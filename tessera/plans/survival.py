@@ -84,8 +84,8 @@ def survival_grid_search(spark: SparkSession, root: str) -> DataFrame:
     index) and the table of every candidate's mean fold accuracy."""
     frame = passenger_frame(spark, root)
     model, table = grid_search(frame.filter(F.col("label").isNotNull()))
-    base = I.table_location(spark, "survival_grid_search", root)
-    spark.createDataFrame(table, "candidate string, mean_accuracy double").write.mode("overwrite").parquet(
+    base = I.run_location(spark, "survival_grid_search", root)
+    spark.createDataFrame(table, "candidate string, mean_accuracy double").write.mode("errorifexists").parquet(
         f"{base}/candidates")
     preds = model.transform(frame.filter(F.col("label").isNull())).select(
         "PassengerId", F.col("prediction").cast("int").alias("Survived"))
@@ -142,9 +142,9 @@ def survival_neural_net(spark: SparkSession, root: str) -> DataFrame:
     the survival probability of each unlabelled passenger."""
     frame = passenger_frame(spark, root)
     prep, net, history = fit_network(frame.filter(F.col("label").isNotNull()))
-    base = I.table_location(spark, "survival_neural_net", root)
+    base = I.run_location(spark, "survival_neural_net", root)
     spark.createDataFrame(history, "epoch int, train_loss double, validation_loss double").write.mode(
-        "overwrite").parquet(f"{base}/loss_history")
-    network_scores(prep, net, frame.filter(F.col("label").isNull())).write.mode("overwrite").parquet(
+        "errorifexists").parquet(f"{base}/loss_history")
+    network_scores(prep, net, frame.filter(F.col("label").isNull())).write.mode("errorifexists").parquet(
         f"{base}/predictions")
     return spark.read.parquet(f"{base}/predictions")

@@ -25,7 +25,7 @@ def tsv_scan(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     return csv_scan(spark, path, schema=schema, sep="\t")
 
 
-def csv_sink(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite") -> None:
+def csv_sink(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
     """Write a table as CSV with a header and no index column.
 
     ``single_file`` gathers the rows into one part file; only use it for
@@ -35,7 +35,7 @@ def csv_sink(df: DataFrame, path: str, single_file: bool = False, mode: str = "o
     out.write.mode(mode).option("header", True).csv(path)
 
 
-def save_results(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def save_results(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Persist a metrics or predictions table as Parquet."""
     df.write.mode(mode).parquet(path)
 

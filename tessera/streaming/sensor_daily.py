@@ -9,8 +9,8 @@ with ``foreachBatch`` as two idempotent upserts:
 2. every day the batch touched is re-summarised from that table and
    upserted into the output table.
 
-Both writes replace whole day partitions from a reliable checkpoint, so
-replaying a batch after a failure gives the same tables; the stream's own
+Both writes add a new version of the touched day partitions (nothing is
+overwritten), so replaying a batch after a failure gives the same tables; the stream's own
 checkpoint records which files have been consumed, so a restart neither
 loses nor double counts rows.
 """
@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.ingest import merge_by_key
+from tessera.operators.ingest import merge_by_key, read_versioned
 from tessera.sources.tables import SCHEMAS
 
 KEYS = ["station_id", "date_time"]
@@ -40,7 +40,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, latest_path: str, output_
     if touched.limit(1).count() == 0:
         return
     merge_by_key(spark, incoming, latest_path, KEYS, "day", order="loaded_at")
-    latest = spark.read.parquet(latest_path).join(touched, "day", "left_semi")
+    latest = read_versioned(spark, latest_path, "day").join(touched, "day", "left_semi")
     summary = daily_summary(latest)
     merge_by_key(spark, summary, output_path, ["station_id", "day"], "day")
 
@@ -64,5 +64,7 @@ def run_stream(spark: SparkSession, source: str, latest_path: str, output_path:
 
 
 def read_output(spark: SparkSession, output_path: str) -> DataFrame:
-    return spark.read.parquet(output_path).select(
+    schema = ("station_id bigint, day date, n_hours bigint, co_mean double, sensor_1_max double, "
+              "last_loaded timestamp_ntz")
+    return read_versioned(spark, output_path, "day", schema).select(
         "station_id", "day", "n_hours", "co_mean", "sensor_1_max", "last_loaded")
