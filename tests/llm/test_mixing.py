@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tessera.llm.mixing import _with_counts, mix_sources, settle, source_targets, take_counts
+from tessera.llm.texts import word_count
 
 
 def filled(sizes, weights, share=1.5, most=2.0):
@@ -49,7 +50,7 @@ def test_mix_is_near_targets_and_repeatable(spark):
     assert mixed[0].columns == documents.columns
     runs = [sorted(map(str, m.collect())) for m in mixed]
     assert runs[0] == runs[1]
-    sizes = documents.selectExpr("doc_id", "source", "size(split(trim(coalesce(text, '')), ' ')) - int(coalesce(text, '') = '') AS size").selectExpr("doc_id", "source", "long(size) AS size")
+    sizes = documents.select("doc_id", "source", word_count().alias("size"))
     counted = _with_counts(sizes, take_counts(sizes, source_targets(sizes))).collect()
     assert len(counted) == len(rows) and {r.copies for r in counted} <= {0, 1, 2}
     for source in {r.source for r in counted}:
