@@ -11,6 +11,7 @@ import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,30 +27,36 @@ from tessera.llm.texts import fresh_folder, read, saved, whole_text
 
 SEQUENCE = 1024
 ROWS = 512  # sequences of one record batch
-KNOWN_WORDS = 1_000_000  # about 200 MB; words met later are encoded each time
+WORD_STARTS = re.compile(r"(?= \S)|(?<=[^\W\d_])(?=[.,;:!?#$%&*])")
+KNOWN_WORDS = 2_000_000  # about 400 MB; words met later are encoded each time
+
+
+class KnownWords(dict):
+    """Ids of each piece of text as bytes, encoded when first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+
+    def __missing__(self, word: str) -> bytes:
+        code = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        if len(self) < KNOWN_WORDS:
+            self[word] = code
+        return code
 
 
 class WordwiseEncoder:
     """Ids of whole texts; each different word is encoded once.
 
-    A byte-level vocabulary never merges across a space that starts a word, so
-    a text's ids are those of its words, each with its leading space.
+    A byte-level vocabulary never merges across a space that starts a word, or
+    between a word and its closing punctuation, so a text's ids are those of
+    the pieces between them.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
-        self.known: dict[str, bytes] = {}
+        self.known = KnownWords(tokenizer)
 
     def encode(self, text: str) -> np.ndarray:
-        words = re.split(r"(?= \S)", text)
-        new = list(set(words) - self.known.keys())
-        codes = self.tokenizer.encode_batch_fast(new, add_special_tokens=False) if new else []
-        fresh = {word: np.array(code.ids, "<u4").tobytes() for word, code in zip(new, codes)}
-        if len(self.known) < KNOWN_WORDS:
-            self.known |= fresh
-            fresh = {}
-        known = self.known
-        return np.frombuffer(b"".join([fresh[w] if w in fresh else known[w] for w in words] if fresh else map(known.__getitem__, words)), "<u4")
+        return np.frombuffer(b"".join(map(self.known.__getitem__, WORD_STARTS.split(text))), np.uint32)
 
 
 @lru_cache(maxsize=2)
