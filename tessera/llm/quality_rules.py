@@ -98,6 +98,12 @@ def apply_quality_rules(documents: DataFrame, rules: tuple = RULES) -> DataFrame
     return wide.withColumns(ratios | {"base_failed": failed}).withColumn("kept", reduce(lambda a, b: a & b, bounds, ~F.col("base_failed")))
 
 
+def passing(documents: DataFrame, rules: tuple = RULES) -> DataFrame:
+    """The documents that the threshold table keeps; columns stay as they are."""
+    rows = documents.select("text", F.struct("*").alias("_row"))
+    return apply_quality_rules(rows, rules).where("kept").select("_row.*")
+
+
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Measures and verdict of every document."""
     judged = apply_quality_rules(read(spark, root, "documents").select("doc_id", "text"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import smallest_reachable
-from tessera.llm.texts import read, saved, whole_text
+from tessera.llm.texts import read, row_key, saved, whole_text
 
 LANES = np.uint64(0x0101010101010101)
 SHARD = 2048  # fingerprints of one tree; larger shards are dealt out in pairs of parts
@@ -93,15 +93,15 @@ def links_of_shard(values: list[int], radius: int) -> Iterator[tuple[int, int]]:
 
 
 def fingerprints(documents: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id, fingerprint`` (the 64 bits as a signed long) of every document."""
+    """``doc_id, row_key, fingerprint`` (the 64 bits as a signed long) of every document."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.array([fingerprint(text.as_py(), shingle) for text in batch["text"]], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(values.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row_key"], pa.array(values.view(np.int64))], ["doc_id", "row_key", "fingerprint"])
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().cast("binary").alias("text"))
-    return texts.mapInArrow(hashed, "doc_id long, fingerprint long")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row_key"), whole_text().cast("binary").alias("text"))
+    return texts.mapInArrow(hashed, "doc_id long, row_key long, fingerprint long")
 
 
 def close_links(distinct: DataFrame, radius: int = 2) -> DataFrame:
@@ -144,11 +144,11 @@ def _signed_links(links: list[tuple[int, int]]) -> pd.DataFrame:
 
 
 def near_duplicate_groups(documents: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` of every document.
+    """``doc_id, fingerprint, component_id, group, row_key`` of every document.
 
     Texts link when the SimHash of their ``shingle``-word runs differs in at
     most ``radius`` bits; ``component_id`` is the smallest ``doc_id`` reachable
-    over links. A text of fewer words hashes as a whole; a missing text or one
+    over links and ``group`` a number of the group's own. A text of fewer words hashes as a whole; a missing text or one
     without words has fingerprint 0 and links like any other. A row without a
     ``doc_id`` takes part, but only names a group that has no other row.
     """
@@ -157,7 +157,20 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 3, radius: int =
     roots = smallest_reachable(close_links(distinct, radius))
     grouped = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
     names = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    return prints.join(grouped.join(names, "root").select("fingerprint", "component_id"), "fingerprint")
+    named = grouped.join(names, "root").select("fingerprint", "component_id", F.col("root").alias("group"))
+    return prints.join(named, "fingerprint")
+
+
+def one_of_each_group(documents: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
+    """The documents without near-duplicates: the smallest ``doc_id`` of each group stays.
+
+    Of equal rows one stays. Columns stay as they are.
+    """
+    groups = near_duplicate_groups(documents, shingle, radius)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    kept = saved(groups.groupBy("group").agg(first.alias("first")).select("first.row_key"), "kept")
+    rows = documents.select(row_key().alias("row_key"), F.struct("*").alias("row"))
+    return rows.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
 
 
 def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:

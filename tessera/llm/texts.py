@@ -23,6 +23,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def row_key() -> Column:
+    """A number for what a row holds; rows of equal ``doc_id`` and text share it."""
+    return F.xxhash64(F.coalesce(F.col("doc_id").cast("long"), F.lit(FIRST_ID)), F.md5(whole_text()))
+
+
 def word_count() -> Column:
     return F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
 
