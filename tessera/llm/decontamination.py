@@ -23,9 +23,9 @@ from tessera.llm.texts import read, saved, whole_text
 PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 PASSAGE = 16  # words
 STEP = 4  # between document passages; items use twice that
-DIRECTIONS = 128
+DIRECTIONS = 64
 BLOCK_ITEMS = 4096  # items searched for in one pass over the documents
-LEAST_COSINE = 0.6
+LEAST_COSINE = 0.7
 LEAST_COMMON = 0.8
 
 
@@ -92,7 +92,7 @@ def leading_directions(items: DataFrame, weights: np.ndarray, size: int = DIRECT
             words = np.array(list(total), np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(np.repeat(words, size)), pa.array(np.tile(np.arange(size), len(words))), pa.array(np.concatenate(list(total.values())) if total else np.empty(0))], ["word", "direction", "value"])
 
-    sums = items.select("text").mapInArrow(multiply, "word long, direction long, value double").groupBy("word", "direction").agg(F.sum("value").alias("value")).toPandas()
+    sums = items.select("text").mapInArrow(multiply, "word long, direction long, value double").groupBy("word", "direction").agg(F.sum("value").alias("value")).toArrow().to_pandas()
     if sums.empty:
         return np.empty(0, np.uint64), np.empty((0, 1))
     table = sums.pivot(index="word", columns="direction", values="value")
@@ -150,7 +150,7 @@ def _search(texts: DataFrame, items: DataFrame, weights: np.ndarray, least_cosin
             queries.append(value @ basis[np.searchsorted(words, own)])
             owners.append(len(known) - 1)
     lengths = np.linalg.norm(queries, axis=1, keepdims=True) if queries else 1
-    model = texts.sparkSession.sparkContext.broadcast((words, basis, np.array(queries) / np.maximum(lengths, 1e-9), np.array(owners), known, weights))
+    model = texts.sparkSession.sparkContext.broadcast((words, basis.astype(np.float32), np.array(queries, np.float32) / np.maximum(lengths, 1e-9), np.array(owners), known, weights))
 
     def leaks_of(text: str) -> Iterator[tuple]:
         words, basis, queries, owners, known, weights = model.value
@@ -164,12 +164,14 @@ def _search(texts: DataFrame, items: DataFrame, weights: np.ndarray, least_cosin
         mass = np.concatenate(([0.0], np.cumsum(weight**2)))
         ours = np.concatenate(([0.0], np.cumsum(np.where(shared, weight**2, 0))))
         starts = np.unique(np.append(np.arange(0, len(codes) - size + 1, STEP), len(codes) - size))
-        # a passage is at most as close to an item as the weight of the words it shares with any
-        starts = starts[ours[starts + size] - ours[starts] >= 0.5 * least_cosine**2 * (mass[starts + size] - mass[starts])]
+        # the words that a passage shares with any item bound how close it can be to one
+        starts = starts[ours[starts + size] - ours[starts] >= least_cosine**2 * (mass[starts + size] - mass[starts])]
         if not len(starts):
             return
-        inside = starts[:, None] + np.arange(size)
-        latent = np.einsum("ps,psk->pk", np.where(shared, weight, 0)[inside], basis[at[inside]])
+        value, latent = np.where(shared, weight, 0).astype(np.float32), np.empty((len(starts), basis.shape[1]), np.float32)
+        for i in range(0, len(starts), 256):  # bounds the memory that a long text takes
+            inside = starts[i : i + 256, None] + np.arange(size)
+            latent[i : i + 256] = np.matmul(value[inside][:, None, :], basis[at[inside]])[:, 0]
         cosine = latent @ queries.T / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
         places: dict[int, list] = {}
         for p, q in zip(*np.nonzero(cosine >= least_cosine)):
