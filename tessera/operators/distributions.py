@@ -25,8 +25,8 @@ def smooth_linear(df: DataFrame, x: str, y: str, points: int = 80) -> DataFrame:
               F.min("x").alias("lo"), F.max("x").alias("hi"))
     g = _grid(df.sparkSession, points).crossJoin(F.broadcast(s))
     gx = F.col("lo") + (F.col("hi") - F.col("lo")) * (F.col("point") - 1) / float(points - 1)
-    sse = F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx")
-    se = F.sqrt(sse / (F.col("n") - 2)) * F.sqrt(1.0 / F.col("n") + F.pow(gx - F.col("mx"), 2) / F.col("sxx"))
+    sse = F.col("syy") - F.try_divide(F.col("sxy") * F.col("sxy"), F.col("sxx"))
+    se = F.sqrt(F.try_divide(sse, F.col("n") - 2)) * F.sqrt(1.0 / F.col("n") + F.try_divide(F.pow(gx - F.col("mx"), 2), F.col("sxx")))
     return g.select("point", gx.alias("x"), (F.col("a") + F.col("b") * gx).alias("fit"), se.alias("se"))
 
 

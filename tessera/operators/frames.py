@@ -74,7 +74,8 @@ def cast_lenient(c, to: str) -> Column:
     """Cast where unparseable text becomes NULL; text to integer goes through double."""
     col = F.col(c) if isinstance(c, str) else c
     if to in ("int", "bigint", "long", "integer"):
-        return F.floor(col.try_cast("double")).try_cast(to)
+        number = col.try_cast("double")
+        return F.when(number < 0, F.ceil(number)).otherwise(F.floor(number)).try_cast(to)
     if to == "boolean":
         low = F.lower(F.trim(col.cast("string")))
         return F.when(low.isin("true", "t"), F.lit(True)).when(low.isin("false", "f"), F.lit(False))

@@ -8,6 +8,8 @@ bucket and adds the bucket's offset, so no single task sorts every row.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window as W
 from pyspark.sql import functions as F
 
@@ -18,6 +20,13 @@ def share_of_group(df: DataFrame, value: str, by: list[str], out: str = "share")
     return df.withColumn(out, safe_div(F.col(value), F.sum(value).over(W.partitionBy(*by))))
 
 
+def _join_groups(df: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Add per-group columns; rows whose key is NULL form a group too."""
+    renamed = groups.withColumnsRenamed({k: f"_group_{k}" for k in keys})
+    same = reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.col(f"_group_{k}")) for k in keys))
+    return df.join(renamed, same, "left").drop(*(f"_group_{k}" for k in keys))
+
+
 def prefix_counts(df: DataFrame, keys: list[str], order: str, weight: str, out: str = "before",
                   buckets: int = 64) -> DataFrame:
     """For each row, the sum of ``weight`` over rows of the same ``keys`` with a
@@ -33,7 +42,7 @@ def prefix_counts(df: DataFrame, keys: list[str], order: str, weight: str, out:
         return prefix_counts(keyed, ["_all"], order, weight, out, buckets).drop("_all")
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.groupBy(*keys).agg(F.percentile_approx(order, probs, 10000).alias("_bounds"))
-    tagged = (df.join(bounds, keys, "left")
+    tagged = (_join_groups(df, bounds, keys)
               .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(order))))
               .drop("_bounds"))
     bucket_tot = tagged.groupBy(*keys, "_bucket").agg(F.sum(weight).alias("_btot"))
@@ -41,7 +50,7 @@ def prefix_counts(df: DataFrame, keys: list[str], order: str, weight: str, out:
     offsets = bucket_tot.withColumn("_offset", F.coalesce(F.sum("_btot").over(wb), F.lit(0))).drop("_btot")
     wr = W.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(W.unboundedPreceding, -1)
     local = tagged.withColumn("_local", F.coalesce(F.sum(weight).over(wr), F.lit(0)))
-    return (local.join(offsets, keys + ["_bucket"], "left")
+    return (_join_groups(local, offsets, keys + ["_bucket"])
             .withColumn(out, F.col("_local") + F.col("_offset"))
             .drop("_bucket", "_local", "_offset"))
 

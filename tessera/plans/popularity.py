@@ -51,7 +51,7 @@ def trees_member() -> Pipeline:
 def lasso_member(penalty: float = 0.05, vocab: int = 500) -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol="name", outputCol="words", pattern=r"[\p{L}\p{N}']+", gaps=False),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab, minDF=2.0),
+        CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab),
         LinearRegression(labelCol="label", featuresCol="features", regParam=penalty, elasticNetParam=1.0),
     ])
 
@@ -141,7 +141,7 @@ def popularity_lasso_grid(spark: SparkSession, root: str, penalties=(0.01, 0.1,
     for k in range(folds):
         fit, held = train.filter(F.col("fold") != k), train.filter(F.col("fold") == k)
         for v in vocab_sizes:
-            cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=v, minDF=2.0).fit(fit)
+            cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=v).fit(fit)
             f2, h2 = cv.transform(fit).persist(), cv.transform(held)
             for pen in penalties:
                 m = LinearRegression(labelCol="label", featuresCol="features", regParam=pen,

@@ -312,7 +312,7 @@ def sensor_null_model_rmse(spark: SparkSession, root: str,
     c = latest_readings(spark, root, TARGETS)
     long = unpivot(c.select("date_time", *TARGETS), ["date_time"], TARGETS, "target", "v").filter(
         F.col("v").isNotNull()).withColumn("ly", F.log1p("v")).withColumn(
-        "is_train", F.col("date_time") < F.lit(split))
+        "is_train", F.col("date_time") < F.lit(split.isoformat(" ")).cast("timestamp_ntz"))
     means = long.groupBy("target").agg(F.count_if("is_train").alias("n_train"), F.count_if(~F.col("is_train")).alias(
         "n_test"), F.avg(F.when(F.col("is_train"), F.col("ly"))).alias("null_value"))
     err = long.filter(~F.col("is_train")).join(means.select("target", "null_value"), "target").groupBy("target").agg(
