@@ -103,7 +103,7 @@ def boxplot_stats(df: DataFrame, by: str, value: str) -> DataFrame:
     d = df.filter(F.col(value).isNotNull())
     q = exact_quantiles(d, [by], value, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
-    j = d.join(F.broadcast(q), by)
+    j = d.join(q, by)
     lo_f = F.col("q1") - 1.5 * F.col("iqr")
     hi_f = F.col("q3") + 1.5 * F.col("iqr")
     v = F.col(value)
@@ -136,7 +136,7 @@ def kernel_density(df: DataFrame, by: str, value: str, points: int = 512, cut: f
            .withColumn("start", F.col("mn") - cut * F.col("h"))
            .withColumn("step", (F.col("mx") - F.col("mn") + 2 * cut * F.col("h")) / (points - 1))
            .select(by, "n", "h", "start", "step"))
-    counts = d.groupBy(by, "v").agg(F.count(F.lit(1)).alias("c")).join(F.broadcast(par), by)
+    counts = d.groupBy(by, "v").agg(F.count(F.lit(1)).alias("c")).join(par, by)
     j_lo = F.greatest(F.ceil((F.col("v") - reach * F.col("h") - F.col("start")) / F.col("step")), F.lit(0))
     j_hi = F.least(F.floor((F.col("v") + reach * F.col("h") - F.col("start")) / F.col("step")), F.lit(points - 1))
     near = counts.select(by, "v", "c", "n", "h", "start", "step",

@@ -105,7 +105,8 @@ def merge_by_key(spark: SparkSession, incoming: DataFrame, target: str, keys: li
         both = fresh
     rank = F.struct(F.col(order), F.col("_pri")) if order else F.col("_pri")
     merged = latest_per_key(both.withColumn("_rank", rank).drop("_pri"), keys, "_rank").drop("_rank")
-    (merged.repartition(partition_col).write.mode("errorifexists").partitionBy(partition_col)
+    # rebalancing splits a large partition over several tasks
+    (merged.hint("rebalance", partition_col).write.mode("errorifexists").partitionBy(partition_col)
      .parquet(f"{target}/v={new_version()}"))
 
 

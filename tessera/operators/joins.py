@@ -1,4 +1,4 @@
-"""Joins: bounded broadcasts, suffixed joins, list-of-keys enrichment."""
+"""Joins: suffixed joins, list-of-keys enrichment."""
 
 from __future__ import annotations
 
@@ -8,13 +8,6 @@ from pyspark.sql import functions as F
 from tessera.functions.text import text_list
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows``
-    rows; a larger side is returned unmarked and joins by shuffle."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def left_join_suffix(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                      suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
     """Left join on differently named keys; clashing columns get suffixes."""

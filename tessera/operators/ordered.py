@@ -20,7 +20,7 @@ def share_of_group(df: DataFrame, value: str, by: list[str], out: str = "share")
     return df.withColumn(out, safe_div(F.col(value), F.sum(value).over(W.partitionBy(*by))))
 
 
-def _join_groups(df: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+def join_groups(df: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
     """Add per-group columns; rows whose key is NULL form a group too."""
     renamed = groups.withColumnsRenamed({k: f"_group_{k}" for k in keys})
     same = reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.col(f"_group_{k}")) for k in keys))
@@ -42,7 +42,7 @@ def prefix_counts(df: DataFrame, keys: list[str], order: str, weight: str, out:
         return prefix_counts(keyed, ["_all"], order, weight, out, buckets).drop("_all")
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.groupBy(*keys).agg(F.percentile_approx(order, probs, 10000).alias("_bounds"))
-    tagged = (_join_groups(df, bounds, keys)
+    tagged = (join_groups(df, bounds, keys)
               .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(order))))
               .drop("_bounds"))
     bucket_tot = tagged.groupBy(*keys, "_bucket").agg(F.sum(weight).alias("_btot"))
@@ -50,7 +50,7 @@ def prefix_counts(df: DataFrame, keys: list[str], order: str, weight: str, out:
     offsets = bucket_tot.withColumn("_offset", F.coalesce(F.sum("_btot").over(wb), F.lit(0))).drop("_btot")
     wr = W.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(W.unboundedPreceding, -1)
     local = tagged.withColumn("_local", F.coalesce(F.sum(weight).over(wr), F.lit(0)))
-    return (_join_groups(local, offsets, keys + ["_bucket"])
+    return (join_groups(local, offsets, keys + ["_bucket"])
             .withColumn(out, F.col("_local") + F.col("_offset"))
             .drop("_bucket", "_local", "_offset"))
 
@@ -167,8 +167,8 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
     counts = (df.filter(F.col(value).isNotNull()).groupBy(*keys, F.col(value).cast("double").alias("_v"))
               .agg(F.count(F.lit(1)).alias("_c")))
     pos = prefix_counts(counts, keys, "_v", "_c", out="_before")
-    n = F.sum("_c").over(W.partitionBy(*keys)) if keys else F.sum("_c").over(W.partitionBy())
-    pos = pos.withColumn("_n", n)
+    totals = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"))
+    pos = join_groups(pos, totals, keys) if keys else pos.crossJoin(totals)
     aggs = [F.first("_n").alias("_n")]
     for i, q in enumerate(probs):
         p = (F.col("_n") - 1) * F.lit(q)
@@ -189,4 +189,6 @@ def row_positions(df: DataFrame, keys: list[str], order: str, tie: str, out: str
     counts = df.groupBy(*keys, order).agg(F.count(F.lit(1)).alias("_c"))
     before = prefix_counts(counts, keys, order, "_c", out="_before").drop("_c")
     within = F.row_number().over(W.partitionBy(*keys, order).orderBy(tie)) - 1
-    return df.join(before, keys + [order], "left").withColumn(out, F.col("_before") + within).drop("_before")
+    numbered = df.withColumn("_within", within)
+    return (join_groups(numbered, before, keys + [order])
+            .withColumn(out, F.col("_before") + F.col("_within")).drop("_before", "_within"))

@@ -1,10 +1,10 @@
 """Least squares from distributed cross-products.
 
 Each partition reduces its rows to X'X, X'y, y'y and n with NumPy inside a
-``mapInPandas`` task; the driver only sums one small matrix per partition
-and solves a features-by-features system. Columns that are linear
-combinations of earlier ones are detected by sequential sweeping and
-reported as aliased (NULL), as R's ``lm`` does.
+``mapInPandas`` task and Spark sums them; the driver only solves a
+features-by-features system. Columns that are linear combinations of earlier
+ones are detected by sequential sweeping and reported as aliased (NULL), as
+R's ``lm`` does.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.distributions import t_two_sided_p
+from tessera.operators.stats import summed_arrays
 
 
 def cross_products(df: DataFrame, features: list[str], y: str, intercept: bool = True):
@@ -35,14 +36,10 @@ def cross_products(df: DataFrame, features: list[str], y: str, intercept: bool =
                 X = np.hstack([np.ones((len(b), 1)), X])
             v = b["y"].to_numpy(dtype=float)
             xtx += X.T @ X; xty += X.T @ v; yty += float(v @ v); n += len(b)
-        yield pd.DataFrame({"n": [n], "xtx": [xtx.ravel().tolist()], "xty": [xty.tolist()], "yty": [yty]})
+        yield pd.DataFrame({"m": [[float(n), yty, *xty.tolist(), *xtx.ravel().tolist()]]})
 
-    rows = src.mapInPandas(part, "n long, xtx array<double>, xty array<double>, yty double").collect()
-    n = sum(r["n"] for r in rows)
-    xtx = sum((np.array(r["xtx"]).reshape(k, k) for r in rows), np.zeros((k, k)))
-    xty = sum((np.array(r["xty"]) for r in rows), np.zeros(k))
-    yty = sum(r["yty"] for r in rows)
-    return n, xtx, xty, yty
+    total = summed_arrays(src.mapInPandas(part, "m array<double>"), "m", 2 + k + k * k)
+    return int(total[0]), total[2 + k:].reshape(k, k), total[2:2 + k], float(total[1])
 
 
 def kept_columns(xtx: np.ndarray, tol: float = 1e-9) -> list[int]:

@@ -7,11 +7,11 @@ hash, computed with the scalable ``row_positions``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window as W
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.frames import seeded_uniform
-from tessera.operators.ordered import row_positions
+from tessera.operators.ordered import join_groups, row_positions
 
 
 def split_random(df: DataFrame, key: str, seed: int, p: float, out: str = "is_train") -> DataFrame:
@@ -23,8 +23,9 @@ def split_stratified(df: DataFrame, key: str, strata: str, seed: int, p: float,
     """Exactly ``floor(n_s * p)`` training rows within each stratum."""
     u = df.withColumn("_u", seeded_uniform(seed, key))
     pos = row_positions(u, [strata], "_u", key, out="_pos")
-    n = F.count(F.lit(1)).over(W.partitionBy(strata))
-    return pos.withColumn(out, F.col("_pos") < F.floor(n * F.lit(p))).drop("_u", "_pos")
+    sizes = df.groupBy(strata).agg(F.count(F.lit(1)).alias("_n"))
+    return (join_groups(pos, sizes, [strata])
+            .withColumn(out, F.col("_pos") < F.floor(F.col("_n") * F.lit(p))).drop("_u", "_pos", "_n"))
 
 
 def kfold(df: DataFrame, key: str, seed: int, v: int = 10, strata: str | None = None, out: str = "fold") -> DataFrame:

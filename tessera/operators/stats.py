@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -111,16 +112,24 @@ def slope_when(y: str, x: str, cond: Column) -> list[Column]:
     return [F.regr_slope(yy, xx), F.regr_count(yy, xx), F.regr_sxx(yy, xx)]
 
 
+def summed_arrays(parts: DataFrame, col: str, size: int) -> np.ndarray:
+    """Sum of equally long arrays, added up by position in Spark."""
+    sums = parts.select(F.posexplode(col).alias("at", "v")).groupBy("at").agg(F.sum("v").alias("v")).collect()
+    total = np.zeros(size)
+    for row in sums:
+        total[row["at"]] = row["v"]
+    return total
+
+
 def pairwise_moments(df: DataFrame, cols: list[str]):
     """Pairwise-complete moments of every column pair in one pass.
 
     Each partition reduces its rows with NumPy to k-by-k matrices (counts of
     rows where both are non-null, sums of x over those rows, sums of x^2 and
     of x*y), after shifting each column by a rough centre from a first cheap
-    aggregate for numerical stability; the driver sums one small set of
-    matrices per partition.
+    aggregate for numerical stability; Spark sums the partitions' matrices,
+    so one small set reaches the driver.
     """
-    import numpy as np
     import pandas as pd
     k = len(cols)
     centre_row = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"c{i}") for i, c in enumerate(cols)]).first()
@@ -143,8 +152,7 @@ def pairwise_moments(df: DataFrame, cols: list[str]):
             sxy += X0.T @ X0
         yield pd.DataFrame({"m": [np.concatenate([n.ravel(), sx.ravel(), sxx.ravel(), sxy.ravel()]).tolist()]})
 
-    rows = src.mapInPandas(part, "m array<double>").collect()
-    tot = np.sum([np.array(r["m"]) for r in rows], axis=0) if rows else np.zeros(4 * k * k)
+    tot = summed_arrays(src.mapInPandas(part, "m array<double>"), "m", 4 * k * k)
     n, sx, sxx, sxy = [tot[i * k * k:(i + 1) * k * k].reshape(k, k) for i in range(4)]
     return n, sx, sxx, sxy
 
@@ -152,7 +160,6 @@ def pairwise_moments(df: DataFrame, cols: list[str]):
 def pearson_pairs(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
     """Pearson r and n of each pair over its pairwise-complete rows. r is
     NULL when n < 2 or a side is constant over those rows."""
-    import numpy as np
     cols = sorted({c for p in pairs for c in p})
     idx = {c: i for i, c in enumerate(cols)}
     n, sx, sxx, sxy = pairwise_moments(df, cols)
@@ -240,7 +247,6 @@ def anova_two_way(df: DataFrame, value: str, a: str, b: str) -> DataFrame:
     aggregate; the cell table (levels of a times levels of b) is small, and
     the nested weighted fits on cell means give each term's sum of squares.
     """
-    import numpy as np
     cells = (df.filter(F.col(value).isNotNull()).groupBy(a, b)
              .agg(F.count(F.lit(1)).alias("n"), F.sum(value).alias("s"), F.sum(F.col(value) ** 2).alias("ss"))
              .collect())

@@ -52,7 +52,7 @@ def decompose(df: DataFrame, series: list[str], ts: str, value: str, period: int
     t = df.withColumn("trend", trend).withColumn("_hour", F.hour(ts)).withColumn("_detr", v - F.col("trend"))
     hourly = t.groupBy(*series, "_hour").agg(F.avg("_detr").alias("_hm"))
     hourly = hourly.withColumn("seasonal", F.col("_hm") - F.avg("_hm").over(W.partitionBy(*series))).drop("_hm")
-    out = t.join(F.broadcast(hourly) if False else hourly, series + ["_hour"], "left")
+    out = t.join(hourly, series + ["_hour"], "left")
     return (out.withColumn("remainder", v - F.col("trend") - F.col("seasonal"))
             .withColumn("season_adjust", v - F.col("seasonal")).drop("_detr", "_hour"))
 

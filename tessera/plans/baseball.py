@@ -15,7 +15,6 @@ from tessera.functions.numeric import floor_bin, safe_div
 from tessera.operators import aggregates as A
 from tessera.operators import ingest as I
 from tessera.operators import stats as S
-from tessera.operators.joins import bounded_broadcast
 from tessera.operators.reshape import split_headers
 from tessera.sources.tables import SCHEMAS, read_table
 
@@ -56,7 +55,7 @@ def home_run_rate_by_park_bearing(spark: SparkSession, root: str) -> DataFrame:
     The aggregate runs before the join, so only one row per (park, bearing)
     meets the dimension table."""
     rates = A.rate_summary(labelled_balls(spark, root), ["park", "bearing"], "is_home_run", events="home_runs")
-    dims = bounded_broadcast(park_dims_long(spark, root).select("park", "bearing", "Dim", "W"))
+    dims = park_dims_long(spark, root).select("park", "bearing", "Dim", "W")
     return rates.join(dims, ["park", "bearing"], "left").select(
         "park", "bearing", "Dim", "W", "n", "home_runs", "rate")
 
@@ -96,7 +95,7 @@ def plate_z_welch_t(spark: SparkSession, root: str) -> DataFrame:
 
 def cover_anova(spark: SparkSession, root: str) -> DataFrame:
     """One-way ANOVA of the home-run indicator by park roof cover."""
-    parks = bounded_broadcast(read_table(spark, root, "parks").select("park", "Cover"))
+    parks = read_table(spark, root, "parks").select("park", "Cover")
     df = labelled_balls(spark, root).join(parks, "park", "left").withColumn(
         "hr", F.col("is_home_run").cast("double"))
     return S.anova_one_way(df, "hr", "Cover", term="Cover")
@@ -293,7 +292,7 @@ def ingest_batted_balls(spark: SparkSession, root: str, target: str, quarantine:
     run folder under ``quarantine`` and merge the valid ones into ``target`` by bip_id,
     partitioned by game_date."""
     raw = balls(spark, root).distinct()
-    parks = bounded_broadcast(read_table(spark, root, "parks").select("park", F.lit(True).alias("_known")))
+    parks = read_table(spark, root, "parks").select("park", F.lit(True).alias("_known"))
     raw = raw.join(parks, "park", "left")
     rules = [("unknown park", F.col("_known").isNull())] + ingest_rules()
     valid, invalid = quarantine_split_cols(raw, rules)

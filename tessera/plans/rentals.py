@@ -160,14 +160,15 @@ def listing_kfold(spark: SparkSession, root: str, seed: int = 42, v: int = 10) -
 
 def listing_knn_room_share(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Room-type shares among each unlabelled listing's k nearest labelled
-    listings by location (exact neighbours by a grid join)."""
+    listings by location (exact neighbours by a grid join); NULL shares where
+    no neighbour can be found."""
     shared_dir(spark)
     l = listings(spark, root)
-    nn = knn(l.filter(F.col("price").isNotNull()), l.filter(F.col("price").isNull()), "id", "latitude",
-             "longitude", k, carry=["room_type"])
+    asked = l.filter(F.col("price").isNull())
+    nn = knn(l.filter(F.col("price").isNotNull()), asked, "id", "latitude", "longitude", k, carry=["room_type"])
     shares = nn.groupBy("q_key").agg(
         *[(F.count_if(F.col("room_type") == F.lit(rt)) / F.count(F.lit(1))).alias(name) for rt, name in ROOM_TYPES])
-    return shares.select(F.col("q_key").alias("id"), *[name for _, name in ROOM_TYPES])
+    return asked.select("id").distinct().join(shares.withColumnRenamed("q_key", "id"), "id", "left")
 
 
 LISTING_KNN_ROOM_SHARE_SQL = """

@@ -89,7 +89,7 @@ def survival_grid_search(spark: SparkSession, root: str) -> DataFrame:
         f"{base}/candidates")
     preds = model.transform(frame.filter(F.col("label").isNull())).select(
         "PassengerId", F.col("prediction").cast("int").alias("Survived"))
-    csv_sink(preds, f"{base}/predictions_csv", single_file=True)
+    csv_sink(preds, f"{base}/predictions_csv")
     return spark.read.schema("PassengerId bigint, Survived int").option("header", True).csv(
         f"{base}/predictions_csv")
 

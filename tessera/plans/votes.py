@@ -129,19 +129,15 @@ def country_vote_clusters(spark: SparkSession, root: str, k: int = 3, seeds: int
     """Cluster countries into ``k`` groups by their 0/1 yes profiles across
     roll calls (k-means, best of several seeded k-means|| starts).
 
-    A profile has one coordinate per roll call; roll calls get a dense index
-    from a rank over the distinct rcids (one small table)."""
+    A profile has one coordinate per roll call, held as a sparse vector."""
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.feature import CountVectorizer
     v = unique_votes(spark, root)
-    rc = v.select("rcid").distinct().withColumn("idx", F.dense_rank().over(W.orderBy("rcid")) - 1)
-    dim = rc.count()
-    yes = v.filter(F.col("vote") == "yes").join(F.broadcast(rc), "rcid")
-    countries = v.select("country").distinct()
-    prof = countries.join(yes.groupBy("country").agg(F.collect_set("idx").alias("yes_idx")), "country", "left")
-    dense = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)),
-                        lambda i: F.when(F.coalesce(F.array_contains("yes_idx", i), F.lit(False)), 1.0).otherwise(0.0))
-    data = prof.select("country", array_to_vector(dense).alias("features")).persist()
+    yes = F.when(F.col("vote") == "yes", F.col("rcid").cast("string"))
+    profiles = v.groupBy("country").agg(F.array_sort(F.collect_set(yes)).alias("yes"))
+    size = max(v.agg(F.count_distinct("rcid")).first()[0], 1)
+    data = CountVectorizer(inputCol="yes", outputCol="features", vocabSize=size, binary=True).fit(profiles).transform(
+        profiles).select("country", "features").persist()
     best, best_cost = None, None
     for seed in range(seeds):
         m = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, initMode="k-means||").fit(data)

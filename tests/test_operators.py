@@ -8,7 +8,9 @@ from tessera.operators import features as Fe
 from tessera.operators import reshape as R
 from tessera.operators import resampling as Rs
 from tessera.operators import udfs as U
+from tessera.operators.neighbours import knn
 from tessera.operators.ordered import average_rank, exact_quantiles, prefix_counts
+from tessera.operators.tuning import lowest_loss
 
 
 def test_transpose_and_nest_round_trip(spark):
@@ -109,3 +111,37 @@ def test_two_way_anova_matches_numpy(spark):
     assert math.isclose(got["a:b"].sum_sq, r2 - r3, rel_tol=1e-6)
     assert math.isclose(got["Residuals"].sum_sq, r3, rel_tol=1e-8) and got["Residuals"].df == 394
     assert got["a"].p_value < 1e-6 and got["a:b"].df == 2
+
+
+def test_neighbours_match_brute_force(spark):
+    rng = np.random.default_rng(4)
+    layouts = {
+        "square": rng.random((60, 2)), "line": np.c_[rng.random(60), np.full(60, 2.0)],
+        "one place": np.ones((60, 2)), "few": rng.random((3, 2)),
+    }
+    asked = [(0, 0.5, 0.5), (1, 100.0, 100.0), (2, -3.0, 1.0), (3, 1.0, 1.0)]
+    queries = spark.createDataFrame([*asked, (4, None, 1.0)], "id long, x double, y double")
+    for name, points in layouts.items():
+        train = spark.createDataFrame([(i, float(x), float(y), "a") for i, (x, y) in enumerate(points)],
+                                      "id long, x double, y double, kind string")
+        found = {}
+        for r in knn(train, queries, "id", "x", "y", 5, ["kind"]).collect():
+            found.setdefault(r.q_key, set()).add(r.n_key)
+        for q, x, y in asked:
+            far = np.sqrt((points[:, 0] - x) ** 2 + (points[:, 1] - y) ** 2)
+            assert found[q] == set(np.lexsort((np.arange(len(points)), far))[:5].tolist()), (name, q)
+        assert 4 not in found
+    nothing = knn(train.limit(0), queries, "id", "x", "y", 5, ["kind"])
+    assert nothing.columns == ["q_key", "n_key", "dist", "kind"] and nothing.isEmpty()
+
+
+def test_stratified_split_counts_missing_strata(spark):
+    rows = [(i, None if i % 3 == 0 else "a") for i in range(90)]
+    out = Rs.split_stratified(spark.createDataFrame(rows, "id long, s string"), "id", "s", 1, 0.5)
+    assert {(r.s, r.n) for r in out.filter("is_train").groupBy("s").agg(F.count("id").alias("n")).collect()} == {
+        (None, 15), ("a", 30)}
+
+
+def test_boosting_stops_by_patience_alone():
+    assert lowest_loss([3.0, 2.0, 2.5, 2.4, 2.3], 3) == (2, True)
+    assert lowest_loss([3.0, 2.0, 2.5, 1.0], 3) == (4, False)
