@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window as W
+from pyspark.sql import Column, DataFrame, Window as W
 from pyspark.sql import functions as F
 
 
@@ -44,3 +44,8 @@ def order_by_median(df: DataFrame, level: str, value: str) -> DataFrame:
     med = df.groupBy(level).agg(F.count(value).alias("n"), F.median(value).alias("median_value"))
     w = W.orderBy(F.col("median_value").asc(), F.col(level).asc())
     return med.withColumn("position", F.row_number().over(w))
+
+
+def dummies(col: str, levels: list[str]) -> list[Column]:
+    """0/1 columns ``<col>_<level>``; levels left out are the baseline, all zeros."""
+    return [F.col(col).eqNullSafe(F.lit(level)).cast("int").alias(f"{col}_{level}") for level in levels]

@@ -192,3 +192,9 @@ def row_positions(df: DataFrame, keys: list[str], order: str, tie: str, out: str
     numbered = df.withColumn("_within", within)
     return (join_groups(numbered, before, keys + [order])
             .withColumn(out, F.col("_before") + F.col("_within")).drop("_before", "_within"))
+
+
+def top_k_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int, out: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each group, numbered from 1. Spark cuts groups
+    to ``k`` rows before the shuffle as well, so a large group stays cheap."""
+    return df.withColumn(out, F.row_number().over(W.partitionBy(*keys).orderBy(*order))).filter(F.col(out) <= k)

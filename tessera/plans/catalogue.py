@@ -122,3 +122,27 @@ TITLE_CARDINALITY_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS \"column\", count(DISTINCT \"{c}\") AS n_distinct, count(*) FILTER (WHERE \"{c}\" IS NULL) AS n_missing FROM titles"
     for c in ["show_id", "type", "title", "director", "cast", "country", "date_added", "release_year", "rating",
               "duration", "listed_in", "description"])
+
+
+def country_top_cast(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The people who appear in most titles of each country; a title counts
+    once per person and country, ties go to the name that sorts first."""
+    pieces = lambda c: F.array_distinct(F.filter(F.transform(
+        F.split(F.col(c), ","), lambda p: F.regexp_replace(p, r"^\s+|\s+$", "")), lambda p: p != ""))
+    t = titles(spark, root).select("show_id", "cast", "country").dropDuplicates(["show_id"])
+    t = t.select(pieces("cast").alias("people"), F.explode(pieces("country")).alias("country"))
+    counts = t.select("country", F.explode("people").alias("person")).groupBy("country", "person").agg(
+        F.count(F.lit(1)).alias("n_titles"))
+    return O.top_k_per_group(counts, ["country"], [F.col("n_titles").desc(), F.col("person").asc()], k).select(
+        "country", "rank", "person", "n_titles")
+
+
+COUNTRY_TOP_CAST_SQL = """
+WITH t AS (SELECT DISTINCT ON (show_id) show_id, "cast" AS people, country FROM titles),
+p AS (SELECT DISTINCT show_id, regexp_replace(unnest(string_split(people, ',')), '^\\s+|\\s+$', '', 'g') AS person FROM t),
+c AS (SELECT DISTINCT show_id, regexp_replace(unnest(string_split(country, ',')), '^\\s+|\\s+$', '', 'g') AS country FROM t),
+n AS (SELECT country, person, count(*) AS n_titles FROM p JOIN c ON p.show_id = c.show_id
+      WHERE country <> '' AND person <> '' GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY country ORDER BY n_titles DESC, person) AS rank FROM n)
+SELECT country, rank::INTEGER AS rank, person, n_titles FROM r WHERE rank <= 10
+"""

@@ -8,6 +8,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window as W
 from pyspark.sql import functions as F
 
+from tessera.functions.dates import month_date
 from tessera.functions.text import text_list
 from tessera.operators import aggregates as A
 from tessera.operators import ordered as O
@@ -228,3 +229,39 @@ def popularity_loess(spark: SparkSession, root: str, points: int = 80, span: flo
     """Local quadratic regression of popularity on release year with tricube
     weights over the nearest ``span`` share of rows, on an evenly spaced grid."""
     return Dist.smooth_loess(labelled_tracks(spark, root), "release_year", "popularity", points, span)
+
+
+def artist_release_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each listed artist's track count, first and last release month, longest
+    pause in months and mean popularity.
+
+    Tracks are summed by artist and month first, so the window over an
+    artist's months stays small however many tracks it has."""
+    t = tracks(spark, root).select(F.explode(F.array_distinct(text_list("id_artists"))).alias("artist_id"),
+                                   month_date("release_year", "release_month").alias("month"), "popularity")
+    months = t.groupBy("artist_id", "month").agg(F.count(F.lit(1)).alias("n"), F.count("popularity").alias("rated"),
+                                                 F.sum("popularity").alias("points"))
+    earlier = F.lag("month").over(W.partitionBy("artist_id").orderBy("month"))
+    number = lambda d: F.year(d) * 12 + F.month(d)
+    history = months.withColumn("gap", number(F.col("month")) - number(earlier)).groupBy("artist_id").agg(
+        F.sum("n").alias("n_tracks"), F.min("month").alias("first_release"), F.max("month").alias("last_release"),
+        F.coalesce(F.max("gap"), F.lit(0)).alias("longest_gap_months"),
+        F.try_divide(F.sum("points"), F.sum("rated")).alias("mean_popularity"))
+    names = artists(spark, root).select(F.col("id").alias("artist_id"), "name")
+    return history.join(names, "artist_id", "left").select(
+        "artist_id", F.coalesce("name", F.lit("Unknown")).alias("name"), "n_tracks", "first_release", "last_release",
+        "longest_gap_months", "mean_popularity")
+
+
+ARTIST_RELEASE_HISTORY_SQL = f"""
+WITH s AS (SELECT DISTINCT id, unnest({_sql_list('id_artists')}) AS artist_id, popularity,
+             make_date(release_year, CASE WHEN release_month BETWEEN 1 AND 12 THEN release_month ELSE 1 END, 1) AS m
+           FROM tracks),
+d AS (SELECT DISTINCT artist_id, m FROM s),
+g AS (SELECT artist_id, datediff('month', lag(m) OVER (PARTITION BY artist_id ORDER BY m), m) AS gap FROM d),
+l AS (SELECT artist_id, coalesce(max(gap), 0)::INTEGER AS gap FROM g GROUP BY 1),
+h AS (SELECT artist_id, count(*) AS n, min(m) AS a, max(m) AS b, avg(popularity) AS p FROM s GROUP BY 1)
+SELECT h.artist_id, coalesce(artists.name, 'Unknown') AS name, n AS n_tracks, a AS first_release, b AS last_release,
+       gap AS longest_gap_months, p AS mean_popularity
+FROM h JOIN l ON h.artist_id = l.artist_id LEFT JOIN artists ON artists.id = h.artist_id
+"""

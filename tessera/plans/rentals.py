@@ -224,3 +224,26 @@ def name_word_price_effects(spark: SparkSession, root: str, vocab_size: int = 50
     wide = wide.withColumn("y", F.log1p("price"))
     return ols_table(wide, [f"w{i}" for i in range(len(vocab))], "y", names=vocab,
                      df_resid=None)
+
+
+def listing_host_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Share of all listings held by each host and by all hosts at least as large.
+
+    Hosts of one size are numbered among themselves; sizes are few and carry
+    the hosts and listings of all larger sizes, so no task orders every host."""
+    hosts = listings(spark, root).groupBy("host_id").agg(F.count(F.lit(1)).alias("n")).withColumn("one", F.lit(1))
+    sizes = hosts.groupBy("n").agg(F.count(F.lit(1)).alias("hosts"), F.sum("n").alias("held")).withColumn("down", -F.col("n"))
+    sizes = O.prefix_counts(O.prefix_counts(sizes, [], "down", "hosts", "hosts_before"), [], "down", "held", "held_before")
+    total = hosts.agg(F.sum("n").alias("total"))
+    placed = O.prefix_counts(hosts, ["n"], "host_id", "one", "before").join(sizes.drop("hosts", "held", "down"), "n")
+    held = F.col("held_before") + (F.col("before") + 1) * F.col("n")
+    return placed.crossJoin(total).select(
+        "host_id", "n", (F.col("n") / F.col("total")).alias("share"),
+        (F.col("hosts_before") + F.col("before") + 1).cast("long").alias("rank"), (held / F.col("total")).alias("cumulative_share"))
+
+
+LISTING_HOST_CONCENTRATION_SQL = """
+WITH h AS (SELECT host_id, count(*) AS n FROM listings GROUP BY 1)
+SELECT host_id, n, n / sum(n) OVER () AS share, row_number() OVER (ORDER BY n DESC, host_id) AS rank,
+       sum(n) OVER (ORDER BY n DESC, host_id) / sum(n) OVER () AS cumulative_share FROM h
+"""

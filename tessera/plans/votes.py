@@ -7,6 +7,8 @@ every job starts from the distinct votes.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window as W
 from pyspark.sql import functions as F
 
@@ -194,3 +196,51 @@ t AS (SELECT sum(n_0) AS N0, sum(n_1) AS N1 FROM f)
 SELECT word, n_0::BIGINT AS n_0, n_1::BIGINT AS n_1,
        ln(((n_0 + 1.0) / (N0 - n_0 + 1.0)) / ((n_1 + 1.0) / (N1 - n_1 + 1.0))) AS log_odds FROM f, t
 """
+
+
+AGREEMENT_BLOCK = 1024  # roll calls whose votes are compared at a time
+
+
+def _agreement(block: pd.DataFrame) -> pd.DataFrame:
+    """Shared and equal votes of every pair of countries, per issue of a block."""
+    parts = []
+    for issue, rows in block.groupby("issue"):
+        countries, c = np.unique(rows["country"].to_numpy(str), return_inverse=True)
+        calls, r = np.unique(rows["rcid"], return_inverse=True)
+        shared, agree = np.zeros((len(calls), len(countries))), 0
+        shared[r, c] = 1
+        for vote in rows["vote"].unique():
+            cast, own = np.zeros_like(shared), (rows["vote"] == vote).to_numpy()
+            cast[r[own], c[own]] = 1
+            agree = agree + cast.T @ cast
+        shared = shared.T @ shared
+        a, b = np.nonzero(np.triu(shared, 1))
+        parts.append(pd.DataFrame({"issue": issue, "country_a": countries[a], "country_b": countries[b],
+                                   "n_shared": shared[a, b].astype(int), "n_agree": agree[a, b].astype(int)}))
+    return pd.concat(parts)
+
+
+def country_agreement_by_issue(spark: SparkSession, root: str) -> DataFrame:
+    """How often each pair of countries votes alike on each issue; roll calls
+    without an issue count under 'None'.
+
+    Blocks of roll calls multiply their vote matrices, and Spark sums the
+    pairs of all blocks: no row per pair and roll call is ever made."""
+    issues = read_table(spark, root, "issues").select("rcid", "issue").distinct()
+    v = unique_votes(spark, root).join(issues, "rcid", "left").select(
+        "rcid", "country", "vote", F.coalesce("issue", F.lit("None")).alias("issue"))
+    pairs = v.groupBy(F.floor(F.col("rcid") / AGREEMENT_BLOCK)).applyInPandas(
+        _agreement, "issue string, country_a string, country_b string, n_shared long, n_agree long")
+    return pairs.groupBy("issue", "country_a", "country_b").agg(
+        F.sum("n_shared").alias("n_shared"), F.sum("n_agree").alias("n_agree")).withColumn(
+        "agreement", F.col("n_agree") / F.col("n_shared"))
+
+
+COUNTRY_AGREEMENT_BY_ISSUE_SQL = """
+WITH v AS (SELECT DISTINCT ON (country, rcid) * FROM votes),
+i AS (SELECT DISTINCT rcid, issue FROM issues),
+w AS (SELECT v.rcid, country, vote, coalesce(issue, 'None') AS issue FROM v LEFT JOIN i ON v.rcid = i.rcid)
+SELECT a.issue, a.country AS country_a, b.country AS country_b, count(*) AS n_shared,
+       count(*) FILTER (WHERE a.vote = b.vote) AS n_agree, n_agree / n_shared AS agreement
+FROM w a JOIN w b ON a.rcid = b.rcid AND a.issue = b.issue AND a.country < b.country GROUP BY 1, 2, 3
+"""

@@ -5,9 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import baseball as B
+from tessera.plans import home_runs
 from tests.compare import assert_same, duck
 
 ORACLE = [
+    (home_runs.home_run_feature_table, home_runs.HOME_RUN_FEATURE_TABLE_SQL),
     (B.park_dims_long, B.PARK_DIMS_LONG_SQL),
     (B.home_run_rate_by_park_bearing, B.HOME_RUN_RATE_BY_PARK_BEARING_SQL),
     (B.lefty_slope_contrast, B.LEFTY_SLOPE_CONTRAST_SQL),

@@ -9,6 +9,8 @@ from tests.compare import assert_same, duck
 
 ORACLE = [
     (C.title_growth_by_year, C.TITLE_GROWTH_BY_YEAR_SQL),
+    (C.country_top_cast, C.COUNTRY_TOP_CAST_SQL),
+    (M.artist_release_history, M.ARTIST_RELEASE_HISTORY_SQL),
     (C.description_word_counts, C.DESCRIPTION_WORD_COUNTS_SQL),
     (C.title_country_genre_pairs, C.TITLE_COUNTRY_GENRE_PAIRS_SQL),
     (C.title_duration_minutes, C.TITLE_DURATION_MINUTES_SQL),

@@ -28,6 +28,8 @@ ORACLE = [
     (Sh.outcome_share_by_type, Sh.OUTCOME_SHARE_BY_TYPE_SQL),
     (Sh.outcome_age_polygon, Sh.OUTCOME_AGE_POLYGON_SQL),
     (Sh.shelter_theil_u, Sh.SHELTER_THEIL_U_SQL),
+    (Sh.outcome_seasonality, Sh.OUTCOME_SEASONALITY_SQL),
+    (Re.listing_host_concentration, Re.LISTING_HOST_CONCENTRATION_SQL),
 ]
 
 

@@ -12,6 +12,7 @@ ORACLE = [
     (V.country_modal_vote, V.COUNTRY_MODAL_VOTE_SQL),
     (V.vote_word_yes_rate, V.VOTE_WORD_YES_RATE_SQL),
     (V.importance_word_log_odds, V.IMPORTANCE_WORD_LOG_ODDS_SQL),
+    (V.country_agreement_by_issue, V.COUNTRY_AGREEMENT_BY_ISSUE_SQL),
 ]
 
 
