@@ -23,9 +23,10 @@ from tessera.llm.texts import read, saved, whole_text
 PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 PASSAGE = 16  # words
 STEP = 4  # between document passages; items use twice that
-DIRECTIONS = 64
+DIRECTIONS = 128
 BLOCK_ITEMS = 4096  # items searched for in one pass over the documents
-LEAST_COSINE = 0.7
+PART = 256  # passages compared at once, which bounds the memory that a long text takes
+LEAST_COSINE = 0.6
 LEAST_COMMON = 0.8
 
 
@@ -150,32 +151,35 @@ def _search(texts: DataFrame, items: DataFrame, weights: np.ndarray, least_cosin
             queries.append(value @ basis[np.searchsorted(words, own)])
             owners.append(len(known) - 1)
     lengths = np.linalg.norm(queries, axis=1, keepdims=True) if queries else 1
-    model = texts.sparkSession.sparkContext.broadcast((words, basis.astype(np.float32), np.array(queries, np.float32) / np.maximum(lengths, 1e-9), np.array(owners), known, weights))
+    # a word's part in a passage; the last row stands for words that no item has
+    parts = np.vstack((basis * weights[_bucket(words)][:, None], np.zeros((1, basis.shape[1])))).astype(np.float32)
+    own_words = np.searchsorted(words, np.array([c for _, own, _ in known for c in own], np.uint64))
+    sizes = np.array([len(own) for _, own, _ in known], np.int64)
+    model = texts.sparkSession.sparkContext.broadcast((words, parts, (queries / np.maximum(lengths, 1e-9)).astype(np.float32), np.array(owners), known, own_words, sizes))
 
     def leaks_of(text: str) -> Iterator[tuple]:
-        words, basis, queries, owners, known, weights = model.value
+        words, parts, queries, owners, known, own_words, sizes = model.value
         codes = _codes(text)
         if not len(codes) or not known:
             return
-        weight = weights[_bucket(codes)]
         at = np.minimum(np.searchsorted(words, codes), len(words) - 1)
-        shared = words[at] == codes
-        size = min(PASSAGE, len(codes))
-        mass = np.concatenate(([0.0], np.cumsum(weight**2)))
-        ours = np.concatenate(([0.0], np.cumsum(np.where(shared, weight**2, 0))))
+        at[words[at] != codes] = len(words)
+        size, longest = min(PASSAGE, len(codes)), sizes.max()
         starts = np.unique(np.append(np.arange(0, len(codes) - size + 1, STEP), len(codes) - size))
-        # the words that a passage shares with any item bound how close it can be to one
-        starts = starts[ours[starts + size] - ours[starts] >= least_cosine**2 * (mass[starts + size] - mass[starts])]
-        if not len(starts):
-            return
-        value, latent = np.where(shared, weight, 0).astype(np.float32), np.empty((len(starts), basis.shape[1]), np.float32)
-        for i in range(0, len(starts), 256):  # bounds the memory that a long text takes
-            inside = starts[i : i + 256, None] + np.arange(size)
-            latent[i : i + 256] = np.matmul(value[inside][:, None, :], basis[at[inside]])[:, 0]
-        cosine = latent @ queries.T / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
         places: dict[int, list] = {}
-        for p, q in zip(*np.nonzero(cosine >= least_cosine)):
-            places.setdefault(int(owners[q]), []).append((float(cosine[p, q]), int(starts[p])))
+        for first in range(0, len(starts), PART):
+            some = starts[first : first + PART]
+            # no item can match whose words are not here often enough in any order
+            here = np.zeros(len(words) + 1, np.int64)
+            here[at[max(0, some[0] - longest) : some[-1] + 2 * longest]] = 1
+            possible = np.add.reduceat(here[own_words], np.cumsum(sizes) - sizes) / sizes >= least_common
+            asked = np.flatnonzero(possible[owners])
+            if not len(asked):
+                continue
+            latent = parts[at[some[:, None] + np.arange(size)]].sum(axis=1)
+            cosine = latent @ queries[asked].T / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+            for p, q in zip(*np.nonzero(cosine >= least_cosine)):
+                places.setdefault(int(owners[asked[q]]), []).append((float(cosine[p, q]), int(some[p])))
         for i, near in places.items():
             item_id, own, answer = known[i]
             best, end = None, -1

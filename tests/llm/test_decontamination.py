@@ -38,3 +38,15 @@ def test_leaks(spark):
     kept = without_leaks(documents, benchmark)
     assert kept.columns == documents.columns and {r.doc_id for r in kept.collect()} == {r[0] for r in rows} - {d for d, _ in want}
     assert find_leaks(documents, benchmark.limit(0)).count() == 0 and find_leaks(documents.limit(0), benchmark).count() == 0
+
+
+def test_common_words_changed_for_rare_ones(spark):
+    rnd = random.Random(3)
+    words = lambda n: [f"w{rnd.randrange(200)}" for _ in range(n)]
+    items, rows = [(i, words(36)) for i in range(20)], [(i, " ".join(words(300))) for i in range(200)]
+    for i, item in items:
+        changed = [f"rare{i}x{j}" if j % 6 == 3 else w for j, w in enumerate(item)]
+        rows.append((1000 + i, " ".join(words(50) + changed + words(50))))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in items], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(documents, benchmark).collect()} == {(1000 + i, i) for i, _ in items}
