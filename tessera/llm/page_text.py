@@ -19,6 +19,7 @@ from tessera.llm.texts import read
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("head script style template noscript title datalist iframe object svg canvas audio video".split())
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure article section".split())
 LINES = set("div li dt dd tr address aside body caption details fieldset figcaption footer form header html main nav option summary hr".split())
 # an opening tag closes these open ones, unless one of the second set stands between
@@ -56,6 +57,8 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.open.pop()  # authors may leave out the end of the head
         if tag in PARAGRAPHS or tag in LINES:
             self._close({"p"}, {"td", "th", "table", "button", "div", "li"})
         if tag in CLOSES:
@@ -71,6 +74,8 @@ class TreeBuilder(HTMLParser):
         self._close({tag}, {"table"} if tag != "table" else set())
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip(" \t\r\n\f"):
+            self.open.pop()
         self.open[-1].inside.append(data)
 
 

@@ -14,6 +14,9 @@ from tessera.llm.page_text import extract_text, render
     ("<table><tr><th>Name<th>N<tr><td>long name<td>1<tr><td><td>22</table>after", "Name       N\nlong name  1\n           22\n\nafter"),
     ("<pre>a\n  b</pre>&copy; &amp;x", "a\n  b\n\n© &x"),
     ("a </span></p></td> <div>b", "a\nb"),
+    ("<html><head><title>T</title><p>Hello", "Hello"),
+    ("<head>\n<meta charset=utf-8><style>p {}</style>\n<noscript><img src=x>n</noscript><template><p>t</template>\nHello <b>you</b>", "Hello you"),
+    ("<head><title>T</title></head><body>a<p>b", "a\n\nb"),
     ("", ""), ("<p> </p>", ""), ("<table><td>x</table>", "x"),
 ])
 def test_layout(html, text):
