@@ -27,7 +27,7 @@ from tessera.llm.texts import read, row_key, saved, whole_text
 PERCENT = 90  # least similarity
 OFTEN, KNOWN = 256, 1 << 20  # runs of more texts go last; at most so many are told apart, 8 MB
 SHARE = np.uint64(3)  # a quarter of all runs, chosen by hash, comes before the others
-CLASSES = 8
+CLASSES = 64  # runs are also counted by class; similar sets have nearly equal counts
 BUCKET = 512  # texts that share a run are compared one by one up to here
 PART_ROWS, PART_BYTES = 1024, 32 << 20  # larger clusters meet as pairs of parts
 COLUMNS = 4096
@@ -86,20 +86,23 @@ def _first_runs(own: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.n
     return own[at], often[at]
 
 
-def _hubs(run: np.ndarray, key: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hubs(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Join texts over a node that stands for a run and a range of sizes, and that node to the next range."""
-    step = np.floor(np.log(size) / np.log(100 / PERCENT)).astype(np.int64)
+    run, key = rows["run"], rows["key"]
+    step = np.floor(np.log(rows["size"]) / np.log(100 / PERCENT)).astype(np.int64)
     hub, following = ((run ^ (step + i) * np.int64(0x5851F42D4C957F2D)) * np.int64(0x2545F4914F6CDD1D) for i in (0, 1))
     return np.concatenate([key, hub]), np.concatenate([hub, following])
 
 
-def _bucket_links(run: np.ndarray, key: np.ndarray, size: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _bucket_links(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links between texts that share a run and could be similar; rows are sorted by run."""
+    run, key, size, classes = (rows[name] for name in ("run", "key", "size", "classes"))
     a, b, step = [], [], 1
     here = np.arange(len(run))
     while len(here := here[here + step < len(run)]) and len(here := here[run[here] == run[here + step]]):
         other = here + step
-        apart = np.abs(classes[here] - classes[other]).sum(axis=1)  # no more than the sets differ
+        apart = (classes[here] - classes[other]).view(np.int8)  # counts wrap round at 256, so this is never too much
+        apart = np.abs(apart.astype(np.int16)).sum(axis=1, dtype=np.int64)
         close = apart * (100 + PERCENT) <= (size[here] + size[other]) * (100 - PERCENT)
         a.append(here[close])
         b.append(other[close])
@@ -114,7 +117,6 @@ def _bucket_links(run: np.ndarray, key: np.ndarray, size: np.ndarray, classes: n
 def candidate_links(texts: DataFrame, frequent: np.ndarray, bucket: int = BUCKET) -> DataFrame:
     """Links ``a, b`` that join all sets with a similar one; nodes that are no set's key may stand between."""
     known = texts.sparkSession.sparkContext.broadcast(frequent)
-    columns = ["run", "key", "size", "low", "high", "often"]
 
     def first_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,38 +126,38 @@ def candidate_links(texts: DataFrame, frequent: np.ndarray, bucket: int = BUCKET
                 if len(own):
                     run, often = _first_runs(own, known.value)
                     classes = np.bincount((own >> np.uint64(3) & np.uint64(CLASSES - 1)).astype(int), minlength=CLASSES)
-                    low, high = np.minimum(classes, 65535).astype(np.uint16).view(np.int64)
-                    rows.append((run.view(np.int64), often, _key(own), len(own), low, high))
-            repeat = lambda i: np.repeat(np.array([r[i] for r in rows], np.int64), [len(r[0]) for r in rows])
-            whole = lambda i, kind: np.concatenate([np.empty(0, kind), *(r[i] for r in rows)])
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (whole(0, np.int64), repeat(2), repeat(3), repeat(4), repeat(5), whole(1, bool))], columns)
+                    rows.append((run, often, _key(own), len(own), classes.astype(np.uint8).tobytes()))
+            run, often, key, size, classes = zip(*rows) if rows else ([np.empty(0, np.uint64)], [np.empty(0, bool)], [], [], [])
+            text = pa.array(np.repeat(np.arange(len(key)), [len(r) for r in run][: len(key)]))
+            repeated = (pa.array(c, kind).take(text) for c, kind in ((key, pa.int64()), (size, pa.int64()), (classes, pa.binary())))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(run).view(np.int64)), *repeated, pa.array(np.concatenate(often))], ["run", "key", "size", "classes", "often"])
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, flooded = np.empty((0, 5), np.int64), None
+        kind = np.dtype([("run", np.int64), ("key", np.int64), ("size", np.int64), ("classes", np.uint8, CLASSES)])
+        held, flooded = np.empty(0, kind), None
         for batch in _with_end(batches):
+            links = []
             if batch is not None:
-                rows = np.column_stack([batch[c].to_numpy() for c in columns[:5]])
-                often = batch["often"].to_numpy(zero_copy_only=False) | (rows[:, 0] == flooded if flooded is not None else False)
-                links = [_hubs(*rows[often, :3].T)]
-                held = np.vstack([held, rows[~often]])
-                ready = int(np.searchsorted(held[:, 0], held[-1, 0])) if len(held) else 0  # the last run may go on
-            else:
-                links, ready = [], len(held)
+                rows = np.empty(len(batch), kind)
+                for name in ("run", "key", "size"):
+                    rows[name] = batch[name].to_numpy()
+                rows["classes"] = np.frombuffer(b"".join(batch["classes"].to_pylist()), np.uint8).reshape(-1, CLASSES)
+                often = batch["often"].to_numpy(zero_copy_only=False) | (flooded is not None and rows["run"] == flooded)
+                links.append(_hubs(rows[often]))
+                held = np.concatenate([held, rows[~often]])
+            ready = int(np.searchsorted(held["run"], held["run"][-1])) if batch is not None and len(held) else len(held)  # the last run may go on
             now, held = held[:ready], held[ready:]
             if len(held) > bucket:
-                flooded = held[0, 0]
-                links.append(_hubs(*held[:, :3].T))
+                flooded = held["run"][0]
+                links.append(_hubs(held))
                 held = held[:0]
-            sizes = np.unique(now[:, 0], return_inverse=True, return_counts=True)
-            crowded = sizes[2][sizes[1]] > bucket
-            links.append(_hubs(*now[crowded, :3].T))
-            now = now[~crowded]
-            classes = np.ascontiguousarray(now[:, 3:]).view(np.uint16).astype(np.int64)
-            links.append(_bucket_links(now[:, 0], now[:, 1], now[:, 2], classes))
+            _, inverse, counts = np.unique(now["run"], return_inverse=True, return_counts=True)
+            crowded = counts[inverse] > bucket
+            links += [_hubs(now[crowded]), _bucket_links(now[~crowded])]
             a, b = (np.concatenate([link[i] for link in links]) for i in (0, 1))
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    rows = texts.mapInArrow(first_runs, "run long, key long, size long, low long, high long, often boolean")
+    rows = texts.mapInArrow(first_runs, "run long, key long, size long, classes binary, often boolean")
     dealt = rows.repartition(F.when(F.col("often"), F.xxhash64("run", "key")).otherwise(F.col("run"))).sortWithinPartitions("often", "run")
     return dealt.mapInArrow(linked, "a long, b long").distinct()
 
