@@ -25,11 +25,11 @@ from tessera.llm.components import smallest_reachable
 from tessera.llm.texts import read, row_key, saved, whole_text
 
 PERCENT = 90  # least similarity
-OFTEN, KNOWN = 256, 1 << 20  # runs of more texts go last; at most so many are told apart, 8 MB
+OFTEN, KNOWN = 8, 1 << 20  # runs of more texts go later, by their number; at most so many are told apart, 16 MB
 SHARE = np.uint64(3)  # a quarter of all runs, chosen by hash, comes before the others
 CLASSES = 64  # runs are also counted by class; similar sets have nearly equal counts
 BUCKET = 512  # texts that share a run are compared one by one up to here
-PART_ROWS, PART_BYTES = 1024, 32 << 20  # larger clusters meet as pairs of parts
+PART_ROWS, PART_BYTES = 1024, 8 << 20  # larger clusters meet as pairs of parts
 COLUMNS = 4096
 
 
@@ -59,8 +59,8 @@ def joined(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
             return label
 
 
-def frequent_runs(texts: DataFrame, often: int = OFTEN) -> np.ndarray:
-    """Sorted runs of the chosen quarter that stand in most texts."""
+def frequent_runs(texts: DataFrame, often: int = OFTEN) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of the chosen quarter that stand in most texts, sorted, and in how many."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,21 +69,24 @@ def frequent_runs(texts: DataFrame, often: int = OFTEN) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(counts)], ["run", "n"])
 
     totals = texts.mapInArrow(counted, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") > often)
-    top = totals.orderBy(F.desc("n"), "run").limit(KNOWN).select("run").toArrow()
-    return np.sort(top["run"].to_numpy().view(np.uint64))
-
-
-def _first_runs(own: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A set's first runs under the common order, and which of them are frequent."""
-    chosen = own & SHARE == 0
-    often = np.zeros(len(own), bool)
-    if len(frequent):
-        at = np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)
-        often = frequent[at] == own
-    rank = np.where(often, 1, np.where(chosen, 0, 2)).astype(np.uint64) << np.uint64(62) | own * MIX[2] >> np.uint64(2)
+    top = totals.orderBy(F.desc("n"), "run").limit(KNOWN).toArrow()
+    runs, counts = top["run"].to_numpy().view(np.uint64), top["n"].to_numpy()
+    order = np.argsort(runs)
+    return runs[order], counts[order]
+
+
+def _first_runs(own: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """A set's first runs under the common order, and in how many texts the frequent ones stand."""
+    known, counts = frequent
+    texts = np.zeros(len(own), np.int64)
+    if len(known):
+        at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+        texts = np.where(known[at] == own, counts[at], 0)
+    level = np.where(own & SHARE == 0, np.ceil(np.log2(texts + 1)), 63).astype(np.uint64)
+    rank = level << np.uint64(58) | own * MIX[2] >> np.uint64(6)
     size = early(len(own))
     at = np.argpartition(rank, size - 1)[:size] if size < len(own) else slice(None)
-    return own[at], often[at]
+    return own[at], texts[at]
 
 
 def _hubs(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,7 +117,7 @@ def _bucket_links(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return key[own], key[label[own]]
 
 
-def candidate_links(texts: DataFrame, frequent: np.ndarray, bucket: int = BUCKET) -> DataFrame:
+def candidate_links(texts: DataFrame, frequent: tuple[np.ndarray, np.ndarray], bucket: int = BUCKET) -> DataFrame:
     """Links ``a, b`` that join all sets with a similar one; nodes that are no set's key may stand between."""
     known = texts.sparkSession.sparkContext.broadcast(frequent)
 
@@ -124,9 +127,9 @@ def candidate_links(texts: DataFrame, frequent: np.ndarray, bucket: int = BUCKET
             for text in batch["text"]:
                 own = shingle_set(text.as_py())
                 if len(own):
-                    run, often = _first_runs(own, known.value)
+                    run, met = _first_runs(own, known.value)
                     classes = np.bincount((own >> np.uint64(3) & np.uint64(CLASSES - 1)).astype(int), minlength=CLASSES)
-                    rows.append((run, often, _key(own), len(own), classes.astype(np.uint8).tobytes()))
+                    rows.append((run, met > bucket, _key(own), len(own), classes.astype(np.uint8).tobytes()))
             run, often, key, size, classes = zip(*rows) if rows else ([np.empty(0, np.uint64)], [np.empty(0, bool)], [], [], [])
             text = pa.array(np.repeat(np.arange(len(key)), [len(r) for r in run][: len(key)]))
             repeated = (pa.array(c, kind).take(text) for c, kind in ((key, pa.int64()), (size, pa.int64()), (classes, pa.binary())))
@@ -249,7 +252,7 @@ def similar_groups(documents: DataFrame, often: int = OFTEN, bucket: int = BUCKE
     A missing text, or one without words, has an empty set and links with
     nothing. A row without a ``doc_id`` takes part, but only names a group
     that has no other row. The other arguments steer the work, not the result:
-    from how many texts on a run goes last, and how many texts meet at once.
+    from how many texts on a run goes later, and how many texts meet at once.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row_key"), whole_text().cast("binary").alias("text"))
 

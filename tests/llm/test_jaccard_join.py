@@ -50,7 +50,7 @@ def made_up_rows():
     return rows + [(2000, None), (2001, " "), (2002, rows[0][1]), (2002, rows[0][1])]
 
 
-@pytest.mark.parametrize("bounds", [{}, {"often": 8, "bucket": 6, "part_rows": 9}])
+@pytest.mark.parametrize("bounds", [{}, {"often": 2, "bucket": 6, "part_rows": 9}])
 def test_groups_match_all_pairs(spark, bounds):
     rows = made_up_rows()
     documents = spark.createDataFrame([(*r, "x", 1) for r in rows], "doc_id long, text string, key string, n_shingles int").repartition(5)
