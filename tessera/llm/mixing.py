@@ -22,7 +22,13 @@ WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST = 2.0
 BLOCK = 4096
-UNIT = ["doc_id", "source", "size"]
+UNIT = ["unit", "source", "size"]
+
+
+def with_unit(rows: DataFrame) -> DataFrame:
+    """Number what shares one fate in ``unit``: rows of equal ``doc_id``, source and size."""
+    doc_id = F.col("doc_id").cast("long")
+    return rows.withColumn("unit", F.xxhash64(F.coalesce(doc_id, F.lit(0)), doc_id.isNull(), "source", "size"))
 
 
 def source_targets(sizes: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE, most: float = MOST) -> DataFrame:
@@ -78,12 +84,11 @@ def settle(sizes: np.ndarray, chance: np.ndarray, seed: int, land: bool) -> np.n
 
 
 def take_counts(sizes: DataFrame, targets: DataFrame, seed: int = 1) -> DataFrame:
-    """``doc_id, source, size, source_size, target, copies``, one row per distinct unit.
+    """``unit, source, size, source_size, target, copies``, one row per unit of ``with_unit``.
 
-    ``copies`` is how often the mix takes a document. Rows that agree in
-    ``doc_id``, source and size share their fate.
+    ``copies`` is how often the mix takes each document of the unit.
     """
-    units = sizes.groupBy(*UNIT).agg(F.count(F.lit(1)).alias("rows"))
+    units = with_unit(sizes).groupBy(*UNIT).agg(F.count(F.lit(1)).alias("rows"))
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     units = units.join(targets.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
     units = saved(units.withColumn("whole", F.floor(ratio)).withColumn("chance", ratio - F.floor(ratio)), "units")
@@ -92,10 +97,10 @@ def take_counts(sizes: DataFrame, targets: DataFrame, seed: int = 1) -> DataFram
     while True:
         blocks = open_.groupBy("source").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")).withColumnRenamed("source", "_s")
         dealt = open_.join(blocks, F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
-        dealt = dealt.withColumn("block", F.xxhash64("source", F.lit(seed + turn), F.pmod(F.xxhash64("doc_id", "size", F.lit(seed + turn)), "blocks")))
+        dealt = dealt.withColumn("block", F.xxhash64("source", F.lit(seed + turn), F.pmod(F.xxhash64("unit", F.lit(seed + turn)), "blocks")))
 
         def decide(block: pd.DataFrame) -> pd.DataFrame:
-            block = block.sort_values(["doc_id", "size"], ignore_index=True)
+            block = block.sort_values("unit", ignore_index=True)
             total = (block["size"] * block["rows"]).to_numpy(float)
             block["chance"] = settle(total, block["chance"].to_numpy(), int(block["block"][0]) & (1 << 63) - 1, bool(block["blocks"][0] == 1))
             return block[schema.names]
@@ -108,9 +113,9 @@ def take_counts(sizes: DataFrame, targets: DataFrame, seed: int = 1) -> DataFram
 
 
 def _with_counts(rows: DataFrame, counts: DataFrame) -> DataFrame:
-    key = F.xxhash64(F.coalesce("doc_id", F.lit(0)), F.col("doc_id").isNull(), "source", "size")
-    own = counts.select(key.alias("_unit"), "source_size", "target", "copies")
-    return rows.withColumn("_unit", key).join(own, "_unit").drop("_unit")
+    """Join each row's count; the same plan at every size, as counts grow with the rows."""
+    own = counts.select("unit", "size", "source_size", "target", "copies").hint("shuffle_hash")
+    return with_unit(rows).join(own, ["unit", "size"]).drop("unit")
 
 
 def mix_sources(documents: DataFrame, seed: int = 1) -> DataFrame:
@@ -120,7 +125,7 @@ def mix_sources(documents: DataFrame, seed: int = 1) -> DataFrame:
     inputs give equal mixes, however they are partitioned.
     """
     sized = documents.select("doc_id", "source", word_count().alias("size"), F.struct("*").alias("row"))
-    sizes = saved(sized.select(*UNIT), "sizes")
+    sizes = saved(sized.select("doc_id", "source", "size"), "sizes")
     taken = _with_counts(sized, take_counts(sizes, source_targets(sizes), seed)).where("copies > 0")
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 

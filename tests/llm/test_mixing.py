@@ -57,3 +57,15 @@ def test_mix_is_near_targets_and_repeatable(spark):
         own = [r for r in counted if r.source == source]
         assert sum(r.size * r.copies for r in own) == pytest.approx(own[0].target, abs=2 * max(r.size for r in own if r.size < 5000) + 5000 * (source == "c"))
     assert mix_sources(documents.limit(0)).count() == 0
+
+
+def test_large_and_missing_ids_keep_their_rows(spark):
+    rnd = random.Random(6)
+    rows = [(rnd.randrange(-(1 << 63), 1 << 63), rnd.choice("ab"), "w " * rnd.randrange(1, 40)) for _ in range(4000)] + [(None, "a", "x y z")]
+    documents = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    sizes = documents.select("doc_id", "source", word_count().alias("size"))
+    counted = _with_counts(sizes, take_counts(sizes, source_targets(sizes))).collect()
+    assert sorted(str(r.doc_id) for r in counted) == sorted(str(r[0]) for r in rows)
+    mixed = mix_sources(documents)
+    assert {r.doc_id for r in mixed.collect()} == {r.doc_id for r in counted if r.copies}
+    assert mixed.count() == sum(r.copies for r in counted)
