@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # A word is a maximal run of Unicode letters and digits.
 WORD_RUN = r"[\p{L}\p{N}]+"
@@ -57,3 +61,14 @@ def first_number(c) -> Column:
     """First number in a label: ``'650000+'`` gives 650000.0, none gives NULL."""
     raw = F.regexp_extract(_col(c), r"-?[0-9][0-9,]*(\.[0-9]+)?", 0)
     return F.regexp_replace(raw, ",", "").try_cast("double")
+
+
+@F.pandas_udf(StringType())
+def spelling_key(names: pd.Series) -> pd.Series:
+    """What names share that differ only in case, accents or the length of white space.
+
+    Runs in Python, as Spark has no function for Unicode decomposition; apply it
+    to distinct names.
+    """
+    bare = lambda s: "".join(c for c in unicodedata.normalize("NFD", s.casefold()) if unicodedata.category(c)[0] != "M")
+    return names.map(lambda s: " ".join(bare(s).split()), na_action="ignore")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window as W
 from pyspark.sql import functions as F
 
+from tessera.operators.ordered import prefix_counts
+
 
 def level_counts(df: DataFrame, col: str, weight: str | None = None, out: str = "n") -> DataFrame:
     agg = F.sum(weight).alias(out) if weight else F.count(F.lit(1)).alias(out)
@@ -49,3 +51,28 @@ def order_by_median(df: DataFrame, level: str, value: str) -> DataFrame:
 def dummies(col: str, levels: list[str]) -> list[Column]:
     """0/1 columns ``<col>_<level>``; levels left out are the baseline, all zeros."""
     return [F.col(col).eqNullSafe(F.lit(level)).cast("int").alias(f"{col}_{level}") for level in levels]
+
+
+def level_codes(df: DataFrame, orders: dict[str, str]) -> DataFrame:
+    """Code book ``column, level, code``: each column's non-NULL levels numbered from 1.
+
+    ``orders`` names, per column, the integer column whose smallest value in a
+    level places it: the column itself for sorted codes, the row's key for
+    order of first appearance. Levels are counted before they are numbered, and
+    numbered through ``prefix_counts``, so no task orders all rows.
+    """
+    levels = None
+    for column, order in orders.items():
+        own = (df.filter(F.col(column).isNotNull()).groupBy(F.col(column).cast("string").alias("level"))
+               .agg(F.min(order).alias("_first")).select(F.lit(column).alias("column"), "level", "_first"))
+        levels = own if levels is None else levels.unionByName(own)
+    numbered = prefix_counts(levels.withColumn("_one", F.lit(1)), ["column"], "_first", "_one", out="_before")
+    return numbered.select("column", "level", (F.col("_before") + 1).cast("int").alias("code"))
+
+
+def apply_codes(df: DataFrame, book: DataFrame, columns: list[str], suffix: str = "_code") -> DataFrame:
+    """Add each column's code; NULL for NULL or a level that the book lacks."""
+    for column in columns:
+        own = book.filter(F.col("column") == column).select(F.col("level").alias("_level"), F.col("code").alias(column + suffix))
+        df = df.join(own, F.col(column).cast("string") == F.col("_level"), "left").drop("_level")
+    return df

@@ -125,3 +125,39 @@ def sample_n(df: DataFrame, n: int, seed: int, key: str) -> DataFrame:
     hash of ``key`` (ties broken by the key)."""
     u = seeded_uniform(seed, key)
     return df.withColumn("_u", u).orderBy("_u", key).limit(n).drop("_u")
+
+
+WHOLE = r"^-?(0|[1-9][0-9]*)$"
+NUMBER = r"^(-?((0|[1-9][0-9]*)(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|-?Inf(inity)?)$"
+DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
+
+def text_feed_types(df: DataFrame, null_text: str = "NULL") -> dict[str, tuple[str, int]]:
+    """Type and number of missing values of every column of a table that holds text only.
+
+    The type is the first that fits all values: boolean (TRUE or FALSE), bigint,
+    double, date (yyyy-MM-dd), else string; so is a column without values.
+    A padded number (leading zeros, plus sign, white space) is text. NULL and
+    ``null_text`` are missing. One aggregate settles all columns.
+    """
+    fits = {
+        "boolean": lambda v: v.isin("TRUE", "FALSE"),
+        "bigint": lambda v: v.rlike(WHOLE) & v.try_cast("bigint").isNotNull(),
+        "double": lambda v: v.rlike(NUMBER),
+        "date": lambda v: v.rlike(DAY) & v.try_cast("date").isNotNull(),
+    }
+    measures = []
+    for i, name in enumerate(df.columns):
+        value = F.nullif(F.col(f"`{name}`"), F.lit(null_text))
+        measures.append(F.count_if(value.isNull()).alias(f"missing_{i}"))
+        measures += [F.bool_and(F.when(value.isNotNull(), fit(value))).alias(f"{kind}_{i}") for kind, fit in fits.items()]
+    row = df.agg(*measures).first()
+    return {name: (next((kind for kind in fits if row[f"{kind}_{i}"]), "string"), row[f"missing_{i}"])
+            for i, name in enumerate(df.columns)}
+
+
+def with_types(df: DataFrame, types: dict[str, str], null_text: str = "NULL") -> DataFrame:
+    """Cast text columns to the types found; ``null_text`` becomes NULL."""
+    value = lambda name: F.nullif(F.col(f"`{name}`"), F.lit(null_text))
+    number = lambda name: F.regexp_replace(value(name), "Inf$", "Infinity")
+    return df.select(*[(number(n) if t == "double" else value(n)).cast(t).alias(n) for n, t in types.items()])

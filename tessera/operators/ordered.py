@@ -198,3 +198,18 @@ def top_k_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int,
     """The first ``k`` rows of each group, numbered from 1. Spark cuts groups
     to ``k`` rows before the shuffle as well, so a large group stays cheap."""
     return df.withColumn(out, F.row_number().over(W.partitionBy(*keys).orderBy(*order))).filter(F.col(out) <= k)
+
+
+def slice_rows(df: DataFrame, order: str, tie: str, first: int = 0, last: int | None = None) -> DataFrame:
+    """Rows at positions ``first`` up to, not including, ``last`` by ``order`` and then ``tie``.
+
+    Positions count from 0; negative ones count from the end, so ``last=-k``
+    gives all rows but the last k. ``tie`` tells rows of equal ``order`` apart.
+    """
+    placed = row_positions(df, [], order, tie, out="_slice")
+    total = df.count() if first < 0 or (last or 0) < 0 else 0
+    begin = first + total if first < 0 else first
+    kept = placed.where(F.col("_slice") >= begin)
+    if last is not None:
+        kept = kept.where(F.col("_slice") < (last + total if last < 0 else last))
+    return kept.drop("_slice")

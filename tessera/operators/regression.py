@@ -96,3 +96,49 @@ def ols_coefficients(df: DataFrame, features: list[str], y: str) -> tuple[float,
     beta = np.zeros(len(features) + 1)
     beta[kept] = np.linalg.solve(xtx[np.ix_(kept, kept)], xty[kept])
     return float(beta[0]), beta[1:]
+
+
+def weighted_quantiles(x: np.ndarray, n: np.ndarray, probs: list[float]) -> np.ndarray:
+    """Quantiles (linear interpolation) of sorted distinct values that occur ``n`` times each."""
+    ends = np.cumsum(n)
+    at = np.array(probs) * (ends[-1] - 1)
+    low, high = (x[np.searchsorted(ends, side(at), side="right")] for side in (np.floor, np.ceil))
+    return low + (at - np.floor(at)) * (high - low)
+
+
+def natural_spline(x: np.ndarray, knots: np.ndarray) -> np.ndarray:
+    """Intercept and natural cubic spline basis at ``x``: one column more than inner knots plus one.
+
+    ``knots`` ascend and differ; the outer two bound the curved part, beyond
+    which the curve is straight.
+    """
+    width = (knots[-1] - knots[0]) or 1.0
+    t, k = (x - knots[0]) / width, (knots - knots[0]) / width
+    cube = lambda c: np.maximum(t - c, 0) ** 3
+    bend = [(cube(c) - cube(k[-1])) / (k[-1] - c) for c in k[:-1]]
+    return np.column_stack([np.ones_like(t), t, *(b - bend[-1] for b in bend[:-1])])
+
+
+def spline_fold_errors(cells: list[tuple], deg_free: int) -> list[float]:
+    """Held-out root mean squared error per fold of a natural spline regression.
+
+    ``cells`` holds ``fold, x, n, sum of y, sum of y squared`` for each fold and
+    distinct x, which is all that least squares needs. Knots and coefficients
+    come from the other folds; a fold without rows in it or beside it is left
+    out.
+    """
+    fold, x, n, y, yy = np.array(cells, float).reshape(-1, 5).T
+    errors = []
+    for k in np.unique(fold):
+        fit, held = fold != k, fold == k
+        if not fit.any():
+            continue
+        values, inverse = np.unique(x[fit], return_inverse=True)
+        weight, total = np.bincount(inverse, n[fit]), np.bincount(inverse, y[fit])
+        inner = weighted_quantiles(values, weight, [i / deg_free for i in range(1, deg_free)]) if deg_free > 1 else []
+        knots = np.unique([values[0], *inner, values[-1]])
+        root = np.sqrt(weight)
+        coefficients = np.linalg.lstsq(natural_spline(values, knots) * root[:, None], total / root, rcond=None)[0]
+        p = natural_spline(x[held], knots) @ coefficients
+        errors.append(float(np.sqrt(max((yy[held] - 2 * p * y[held] + n[held] * p * p).sum(), 0.0) / n[held].sum())))
+    return errors

@@ -15,6 +15,7 @@ from tessera.functions.numeric import floor_bin, safe_div
 from tessera.operators import aggregates as A
 from tessera.operators import ingest as I
 from tessera.operators import stats as S
+from tessera.operators.frames import text_feed_types, with_types
 from tessera.operators.reshape import split_headers
 from tessera.sources.tables import SCHEMAS, read_table
 
@@ -324,3 +325,13 @@ WHERE park IN (SELECT park FROM parks)
   AND coalesce(launch_speed > 0 AND launch_speed <= 130, true)
   AND coalesce(is_home_run IN (0, 1), true)
 """
+
+
+def typed_ball_feed(feed: DataFrame, name: str = "ball_feed") -> DataFrame:
+    """Types and missing values of a feed whose columns all arrive as text; writes the typed table too."""
+    spark = feed.sparkSession
+    found = text_feed_types(feed)
+    typed = with_types(feed, {column: kind for column, (kind, _) in found.items()})
+    typed.write.parquet(f"{I.run_location(spark, 'typed_ball_feed', name)}/table")
+    return spark.createDataFrame([(column, *about) for column, about in found.items()],
+                                 "column_name string, type string, n_missing bigint")

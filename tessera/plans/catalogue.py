@@ -11,6 +11,7 @@ from tessera.functions.text import WORD_RUN_APOSTROPHE, split_trimmed, stripped_
 from tessera.operators import ordered as O
 from tessera.operators import profiling as P
 from tessera.operators import textops as T
+from tessera.operators.joins import lookup_enrich
 from tessera.sources.tables import read_table
 
 
@@ -146,3 +147,34 @@ n AS (SELECT country, person, count(*) AS n_titles FROM p JOIN c ON p.show_id =
 r AS (SELECT *, row_number() OVER (PARTITION BY country ORDER BY n_titles DESC, person) AS rank FROM n)
 SELECT country, rank::INTEGER AS rank, person, n_titles FROM r WHERE rank <= 10
 """
+
+
+def title_country_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Titles per country with its code from the assembly's member list, for a map.
+
+    Names match in spite of differences in case, accents and white space; a
+    country that finds no match is still listed, so that gaps in the map can be
+    explained.
+    """
+    trimmed = F.regexp_replace("piece", r"(?U)^\s+|\s+$", "")
+    listed = (unique_titles(spark, root).select("show_id", F.explode(F.split("country", ",")).alias("piece"))
+              .select("show_id", trimmed.alias("country")).filter("country <> ''"))
+    members = read_table(spark, root, "votes").select(F.col("country").alias("member"), "country_code")
+    coded = lookup_enrich(listed, "country", members, "member", "country_code")
+    key = F.coalesce("name_key", "country")
+    return (coded.groupBy(key.alias("key")).agg(F.min("country").alias("country"), F.count_distinct("show_id").alias("n_titles"),
+                                                F.bool_or("matched").alias("matched"), F.min("country_code").alias("country_code")).drop("key"))
+
+
+TITLE_COUNTRY_CODES_SQL = """
+WITH t AS (
+  SELECT DISTINCT show_id, trim(u.piece) AS country
+  FROM (SELECT show_id, unnest(string_split(country, ',')) AS piece FROM titles) u WHERE trim(u.piece) <> ''),
+k AS (SELECT *, regexp_replace(lower(strip_accents(country)), '\\s+', ' ', 'g') AS key FROM t),
+v AS (
+  SELECT trim(regexp_replace(lower(strip_accents(country)), '\\s+', ' ', 'g')) AS key, min(country_code) AS country_code
+  FROM votes GROUP BY 1)
+SELECT min(k.country) AS country, count(DISTINCT show_id) AS n_titles, bool_or(v.key IS NOT NULL) AS matched,
+       min(v.country_code) AS country_code
+FROM k LEFT JOIN v ON k.key = v.key GROUP BY k.key
+"""

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import month_date
 from tessera.functions.text import text_list
 from tessera.operators import aggregates as A
+from tessera.operators import ingest as I
 from tessera.operators import ordered as O
 from tessera.operators import stats as S
 from tessera.operators import distributions as Dist
-from tessera.sources.tables import read_table
+from tessera.operators.joins import except_keys
+from tessera.sources.files import csv_scan
+from tessera.sources.tables import SCHEMAS, read_table
 
 NUMERIC = ["popularity", "duration_ms", "explicit", "release_year", "danceability", "energy", "key", "loudness",
            "mode", "speechiness", "acousticness", "instrumentalness", "liveness", "valence", "tempo",
@@ -265,3 +268,60 @@ SELECT h.artist_id, coalesce(artists.name, 'Unknown') AS name, n AS n_tracks, a
        gap AS longest_gap_months, p AS mean_popularity
 FROM h JOIN l ON h.artist_id = l.artist_id LEFT JOIN artists ON artists.id = h.artist_id
 """
+
+
+def tracks_from_csv(spark: SparkSession, labelled: str, unlabelled: str) -> DataFrame:
+    """One typed table from two CSV sets of tracks, those with a popularity and those to be scored.
+
+    Types are declared, text stays as it is, and ``is_train`` tells the sets
+    apart. The combined table is written and read back.
+    """
+    sets = [csv_scan(spark, path, SCHEMAS["tracks"]).withColumn("is_train", F.lit(known))
+            for path, known in ((labelled, True), (unlabelled, False))]
+    base = I.run_location(spark, "tracks_from_csv", labelled)
+    sets[0].unionByName(sets[1]).write.parquet(f"{base}/tracks")
+    return spark.read.parquet(f"{base}/tracks")
+
+
+REISSUE = r"\s*(- remastered [0-9]{4}|\(live\))$"
+
+
+def track_training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Tracks to learn popularity from: the first recording of each song, by known artists only.
+
+    Recordings of one song list the same artists and share a name up to a
+    closing note on a remaster or a live take. Left-out ids are written with
+    all their reasons, so that a model's training rows can be explained.
+    """
+    plain = lambda c: F.regexp_replace(F.lower(c), r"^\s+|\s+$", "")
+    ids = F.array_sort(F.array_distinct(text_list("id_artists")))
+    recordings = tracks(spark, root).filter("popularity IS NOT NULL").select(
+        "id", "popularity", "release_year", "release_month", ids.alias("artist_ids"),
+        plain(F.regexp_replace(plain(F.col("name")), REISSUE, "")).alias("song"))
+    song = W.partitionBy("song", "artist_ids")
+    first = song.orderBy("release_year", F.col("release_month").asc_nulls_last(), "id")
+    numbered = recordings.select("id", "popularity", "artist_ids", F.count(F.lit(1)).over(song).alias("n_recordings"),
+                                 F.row_number().over(first).alias("turn"))
+    slots = numbered.select("id", F.explode("artist_ids").alias("artist_id"))
+    known = artists(spark, root).select(F.col("id").alias("artist_id"))
+    kept, excluded = except_keys(numbered, "id", {
+        "re-release": numbered.filter("turn > 1").select("id"),
+        "unknown artist": slots.join(known, "artist_id", "left_anti").select("id"),
+    })
+    excluded.write.parquet(f"{I.run_location(spark, 'track_training_set', root)}/excluded")
+    return kept.select("id", "popularity", "n_recordings")
+
+
+TRACK_TRAINING_SET_SQL = f"""
+WITH r AS (
+  SELECT id, popularity, release_year, release_month,
+         list_sort(list_distinct({_sql_list("id_artists")})) AS artist_ids,
+         trim(regexp_replace(trim(lower(name)), '\\s*(- remastered [0-9]{{4}}|\\(live\\))$', '')) AS song
+  FROM tracks WHERE popularity IS NOT NULL),
+n AS (
+  SELECT *, count(*) OVER (PARTITION BY song, artist_ids) AS n_recordings,
+         row_number() OVER (PARTITION BY song, artist_ids ORDER BY release_year, release_month NULLS LAST, id) AS turn
+  FROM r),
+u AS (SELECT DISTINCT s.id FROM (SELECT id, unnest(artist_ids) AS a FROM r) s ANTI JOIN artists t ON s.a = t.id)
+SELECT id, popularity, n_recordings FROM n WHERE turn = 1 AND id NOT IN (SELECT id FROM u)
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tessera.operators import aggregates as A
 from tessera.operators import categorical as Cat
 from tessera.operators import distributions as Dist
+from tessera.operators import ingest as I
 from tessera.operators import ordered as O
 from tessera.operators import profiling as P
 from tessera.operators import resampling as R
@@ -247,3 +248,27 @@ WITH h AS (SELECT host_id, count(*) AS n FROM listings GROUP BY 1)
 SELECT host_id, n, n / sum(n) OVER () AS share, row_number() OVER (ORDER BY n DESC, host_id) AS rank,
        sum(n) OVER (ORDER BY n DESC, host_id) / sum(n) OVER () AS cumulative_share FROM h
 """
+
+
+LEVEL_COLUMNS = ["room_type", "neighbourhood_group", "neighbourhood", "host_name", "host_id"]
+
+
+def listing_level_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Integer codes of the category columns, learned on labelled listings and applied to all.
+
+    Text levels are numbered in order of first appearance by ascending id, hosts
+    by their id. The code book is written, so that later scoring rows get the
+    same codes.
+    """
+    orders = {c: "host_id" if c == "host_id" else "id" for c in LEVEL_COLUMNS}
+    path = f"{I.run_location(spark, 'listing_level_codes', root)}/code_book"
+    Cat.level_codes(labelled(spark, root), orders).write.parquet(path)
+    coded = Cat.apply_codes(listings(spark, root).select("id", *LEVEL_COLUMNS), spark.read.parquet(path), LEVEL_COLUMNS)
+    return coded.select("id", *(f"{c}_code" for c in LEVEL_COLUMNS))
+
+
+LISTING_LEVEL_CODES_SQL = "WITH " + ", ".join(
+    f"b{i} AS (SELECT {c} AS v, row_number() OVER (ORDER BY min({'host_id' if c == 'host_id' else 'id'}))::INT AS code "
+    f"FROM listings WHERE price IS NOT NULL AND {c} IS NOT NULL GROUP BY {c})" for i, c in enumerate(LEVEL_COLUMNS)
+) + " SELECT id, " + ", ".join(f"b{i}.code AS {c}_code" for i, c in enumerate(LEVEL_COLUMNS)) + " FROM listings l " + " ".join(
+    f"LEFT JOIN b{i} ON l.{c} = b{i}.v" for i, c in enumerate(LEVEL_COLUMNS))

@@ -9,10 +9,16 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tessera") -> SparkSession:
-    """A session with adaptive execution on, UTC time and no web UI."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tessera",
+                  driver_memory: str = "4g") -> SparkSession:
+    """A session with adaptive execution on, UTC time and no web UI.
+
+    In local mode the driver's memory is all there is; it counts only if no
+    session runs yet.
+    """
     return (
         SparkSession.builder.master(master)
+        .config("spark.driver.memory", driver_memory)
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -11,7 +11,7 @@ def data_root(scale: str = "sf0.01") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=4, app="tessera-tests")
+    session = build_session("local[4]", shuffle_partitions=4, app="tessera-tests", driver_memory="8g")
     session.sparkContext.setLogLevel("ERROR")
     shared_dir(session)
     yield session
