@@ -29,8 +29,9 @@ OFTEN, KNOWN = 8, 1 << 20  # runs of more texts go later, by their number; at mo
 SHARE = np.uint64(3)  # a quarter of all runs, chosen by hash, comes before the others
 CLASSES = 64  # runs are also counted by class; similar sets have nearly equal counts
 BUCKET = 512  # texts that share a run are compared one by one up to here
-PART_ROWS, PART_BYTES = 1024, 8 << 20  # larger clusters meet as pairs of parts
+PART_ROWS, PART_BYTES = 1024, 16 << 20  # larger clusters meet as pairs of parts
 COLUMNS = 4096
+MARKS = 1 << 22  # places of a filter of half a MB that spares most texts the way to the joins
 
 
 def shingle_set(text: bytes, width: int = 3) -> np.ndarray:
@@ -195,20 +196,21 @@ def similar_sets(sets: list[np.ndarray], orders: int = 2) -> list[tuple[int, int
     rare runs first, with ties by a hash of the order's own.
     """
     size = np.array([len(s) for s in sets])
-    row = np.repeat(np.arange(len(sets)), size)
     _, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    met = counts[column] > 1
+    row, column = np.repeat(np.arange(len(sets)), size)[met], column[met]
+    shared = np.bincount(row, minlength=len(sets))
+    quota = early(size) - (size - shared)  # runs of one set alone come first under every order
     maybe = np.triu(np.ones((len(sets),) * 2, bool), 1)
     for order in range(orders):
-        mixed = np.arange(len(counts), dtype=np.uint64) * MIX[order] >> np.uint64(32)
-        ranked = np.lexsort((mixed[column], counts[column], row))
-        place = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
-        first = ranked[place < np.repeat(early(size), size)]
-        first = first[counts[column[first]] > 1]
+        mixed = column.astype(np.uint64) * MIX[order] >> np.uint64(32)
+        ranked = np.lexsort((mixed, counts[column], row))
+        first = ranked[np.arange(len(row)) - np.repeat(np.cumsum(shared) - shared, shared) < np.repeat(quota, shared)]
         maybe &= _common(row[first], np.unique(column[first], return_inverse=True)[1], len(sets)) > 0
     open_ = np.flatnonzero(maybe.any(axis=0) | maybe.any(axis=1))
     if not len(open_):
         return []
-    kept = np.isin(row, open_) & (counts[column] > 1)
+    kept = np.isin(row, open_)
     common = _common(np.searchsorted(open_, row[kept]), np.unique(column[kept], return_inverse=True)[1], len(open_))
     both = size[open_][:, None] + size[open_]
     a, b = np.nonzero((common * (100 + PERCENT) >= both * PERCENT) & maybe[np.ix_(open_, open_)])
@@ -269,11 +271,19 @@ def similar_groups(documents: DataFrame, often: int = OFTEN, bucket: int = BUCKE
     one_each = rows.where("key IS NOT NULL").groupBy("key").agg(F.min("row_key").alias("row_key"))
     searched = saved(one_each.join(clusters, "key"), "clusters")
 
+    place = F.pmod(F.xxhash64("row_key"), F.lit(MARKS)).cast("int")
+    marks = np.zeros(MARKS, bool)
+    marks[searched.select(place.alias("place")).distinct().toArrow()["place"].to_numpy()] = True
+    known = documents.sparkSession.sparkContext.broadcast(np.packbits(marks))
+
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = np.unpackbits(known.value).astype(bool)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch["cluster"], batch["key"], pa.array([shingle_set(t.as_py()).tobytes() for t in batch["text"]], pa.binary())], ["cluster", "key", "runs"])
+            batch = batch.filter(pa.array(marked[batch["place"].to_numpy()]))
+            yield pa.RecordBatch.from_arrays([batch["row_key"], pa.array([shingle_set(t.as_py()).tobytes() for t in batch["text"]], pa.binary())], ["row_key", "runs"])
 
-    own = texts.join(searched, "row_key").select("cluster", "key", "text").mapInArrow(members, "cluster long, key long, runs binary")
+    sets = texts.select("row_key", place.alias("place"), "text").mapInArrow(members, "row_key long, runs binary")
+    own = sets.join(searched.hint("shuffle_hash"), "row_key").select("cluster", "key", "runs")
     roots = smallest_reachable(verified_links(saved(own, "members"), part_rows)).toDF("key", "root")
     grouped = rows.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("first")).join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
     names = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
