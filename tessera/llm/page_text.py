@@ -30,6 +30,7 @@ CLOSES = {
 }
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 SPACE = re.compile(r"[ \t\r\n\f]+")
+WIDEST = 40  # longer cells don't set the width of their column
 
 
 class Node:
@@ -107,10 +108,20 @@ class Page:
 
 
 def _aligned(rows: list[list[str]]) -> str:
-    """Cells in columns of equal width, two spaces apart."""
-    cells = [[SPACE.sub(" ", cell) for cell in row] for row in rows if any(row)]
-    widths = [max(len(row[i]) for row in cells if i < len(row)) for i in range(max(map(len, cells), default=0))]
-    return "\n".join("  ".join(cell.ljust(w) for cell, w in zip(row, widths)).rstrip() for row in cells)
+    """Cells in columns, two spaces apart; a row with a cell of several lines has one cell below the other.
+
+    Columns are as wide as their longest short cell, so one long cell doesn't
+    stretch the rest of the table.
+    """
+    rows = [row for row in rows if any(row)]
+    widths = [0] * max(map(len, rows), default=0)
+    for row in rows:
+        for i, cell in enumerate(row):
+            if widths[i] < len(cell) <= WIDEST and "\n" not in cell:
+                widths[i] = len(cell)
+    below = lambda row: "\n".join(filter(None, row))
+    beside = lambda row: "  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip()
+    return "\n".join(below(row) if any("\n" in cell for cell in row) else beside(row) for row in rows)
 
 
 def render(html: str) -> str:

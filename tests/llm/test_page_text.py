@@ -12,6 +12,7 @@ from tessera.llm.page_text import extract_text, render
     ("<title>t</title><body>a<script>var t='</p>';</script> b<!-- c --><div hidden>d</div><i style='display: none'>e</i>", "a b"),
     ("<ul><li>a<li>b<ol><li>c<li>d</ol></ul>e", "- a\n- b\n  1. c\n  2. d\n\ne"),
     ("<table><tr><th>Name<th>N<tr><td>long name<td>1<tr><td><td>22</table>after", "Name       N\nlong name  1\n           22\n\nafter"),
+    ("<table><tr><td>menu<td><p>One<p>two<ul><li>a<li>b</ul><tr><td>x<td>y</table>", "menu\nOne\n\ntwo\n\n- a\n- b\nx     y"),
     ("<pre>a\n  b</pre>&copy; &amp;x", "a\n  b\n\n© &x"),
     ("a </span></p></td> <div>b", "a\nb"),
     ("<html><head><title>T</title><p>Hello", "Hello"),
@@ -33,3 +34,8 @@ def test_pages(spark):
     got = extract_text(spark.createDataFrame([(h, u, i, 5) for i, u, h in rows], "html string, url string, page_id long, text int"))
     assert sorted(len(r.text) for r in got.collect()) == [0, 0, 1, 4, 249999]
     assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_a_long_cell_leaves_the_table_in_proportion():
+    html = "<table><tr><td>" + "long " * 5000 + "<td>1" + "<tr><td>a<td>2" * 3000 + "</table>"
+    assert len(render(html)) < len(html)
