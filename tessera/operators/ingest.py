@@ -3,15 +3,18 @@ into a key-unique Parquet table.
 
 Tables are append-only: each merge writes the partitions it touches, merged
 "latest wins" per key over (the partition's current rows) and (incoming
-rows), into a new version folder ``v=<version>``; a reader takes every
-partition from the newest complete version holding it. Nothing is ever
-deleted or overwritten, a failed merge leaves no complete version behind,
-and re-running a merge with the same input gives the same table.
+rows), into a new version folder ``v=<version>``. A small manifest, written
+last, names the version that holds each partition, so a read costs one
+listing, one small file and one scan however many merges came before.
+Nothing is ever deleted or overwritten, a failed merge leaves no manifest
+behind, and re-running a merge with the same input gives the same table.
+One writer at a time may change a table.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import time
 import uuid
 
@@ -34,10 +37,14 @@ def quarantine_split(df: DataFrame, rules: list[tuple[str, Column]]) -> tuple[Da
     return valid, invalid
 
 
+def _locate(spark: SparkSession, path: str) -> tuple:
+    """File system and path objects of ``path``."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _locate(spark, path)
     return fs.exists(hpath)
 
 
@@ -52,13 +59,40 @@ def latest_per_key(df: DataFrame, keys: list[str], order: str | None) -> DataFra
     return df.groupBy(*keys).agg(best.alias("_r")).select(*keys, "_r.*").select(*df.columns)
 
 
-def _list_dirs(spark: SparkSession, path: str) -> list[tuple[str, str]]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return [(st.getPath().getName(), st.getPath().toString()) for st in fs.listStatus(hpath) if st.isDirectory()]
+def _names(spark: SparkSession, path: str) -> list[str]:
+    fs, hpath = _locate(spark, path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
+def _current_versions(spark: SparkSession, target: str) -> dict[str, str]:
+    """Version folder of every partition folder, by the newest manifest."""
+    manifests = [name for name in _names(spark, f"{target}/_manifests") if name.endswith(".json")]
+    if not manifests:
+        return {}
+    fs, hpath = _locate(spark, f"{target}/_manifests/{manifests[-1]}")
+    stream = fs.open(hpath)
+    try:
+        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def _write_version(spark: SparkSession, rows: DataFrame, target: str, partition_col: str,
+                   replaced: dict[str, str]) -> None:
+    """Write ``rows`` as a new version; it and ``replaced`` make up the table
+    once the manifest stands under its final name."""
+    version = new_version()
+    # rebalancing splits a large partition over several tasks
+    (rows.hint("rebalance", partition_col).write.mode("errorifexists").partitionBy(partition_col)
+     .parquet(f"{target}/v={version}"))
+    written = [name for name in _names(spark, f"{target}/v={version}") if name.startswith(f"{partition_col}=")]
+    manifest = replaced | dict.fromkeys(written, f"v={version}")
+    fs, unfinished = _locate(spark, f"{target}/_manifests/{version}.unfinished")
+    stream = fs.create(unfinished)
+    stream.write(bytearray(json.dumps(manifest), "utf-8"))
+    stream.close()
+    if not fs.rename(unfinished, _locate(spark, f"{target}/_manifests/{version}.json")[1]):
+        raise OSError(f"the manifest of version {version} could not be written under {target}")
 
 
 def new_version() -> str:
@@ -67,47 +101,38 @@ def new_version() -> str:
 
 
 def read_versioned(spark: SparkSession, target: str, partition_col: str, schema: str | None = None) -> DataFrame | None:
-    """The current table: each partition from the newest complete version.
-    With no version yet, an empty table of ``schema`` (or None)."""
-    latest: dict[str, tuple[str, str]] = {}
-    versions = sorted(d for d in _list_dirs(spark, target) if d[0].startswith("v="))
-    for _, vdir in versions:
-        if not _exists(spark, f"{vdir}/_SUCCESS"):
-            continue
-        for name, pdir in _list_dirs(spark, vdir):
-            if name.startswith(f"{partition_col}="):
-                latest[name] = (vdir, pdir)
-    if not latest:
+    """The current table, each partition from the version that holds it now.
+    With no rows yet, an empty table of ``schema`` (or None)."""
+    current = _current_versions(spark, target)
+    if not current:
         return spark.createDataFrame([], schema) if schema else None
-    groups: dict[str, list[str]] = {}
-    for vdir, pdir in latest.values():
-        groups.setdefault(vdir, []).append(pdir)
-    parts = [spark.read.option("basePath", v).parquet(*ps) for v, ps in sorted(groups.items())]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    folders = [f"{target}/{version}/{partition}" for partition, version in sorted(current.items())]
+    return spark.read.option("basePath", target).parquet(*folders).drop("v")
 
 
 def merge_by_key(spark: SparkSession, incoming: DataFrame, target: str, keys: list[str], partition_col: str,
                  order: str | None = None) -> None:
     """Upsert ``incoming`` into the versioned table at ``target``, partitioned
     by ``partition_col``: per key, the row with the greatest ``order`` wins,
-    and an incoming row wins a tie with a stored one."""
+    whichever came first. Without ``order`` an incoming row replaces a stored one."""
     cols = incoming.columns
     fresh = incoming.withColumn("_pri", F.lit(1))
-    current = read_versioned(spark, target, partition_col)
-    if current is not None:
+    stored = read_versioned(spark, target, partition_col)
+    if stored is not None:
         parts = incoming.select(partition_col).distinct()
-        current = current.select(*cols).join(parts, partition_col, "left_semi").withColumn("_pri", F.lit(0))
-        both = current.unionByName(fresh)
-    else:
-        both = fresh
-    rank = F.struct(F.col(order), F.col("_pri")) if order else F.col("_pri")
-    merged = latest_per_key(both.withColumn("_rank", rank).drop("_pri"), keys, "_rank").drop("_rank")
-    # rebalancing splits a large partition over several tasks
-    (merged.hint("rebalance", partition_col).write.mode("errorifexists").partitionBy(partition_col)
-     .parquet(f"{target}/v={new_version()}"))
+        stored = stored.select(*cols).join(parts, partition_col, "left_semi").withColumn("_pri", F.lit(0))
+        fresh = stored.unionByName(fresh)
+    merged = latest_per_key(fresh.withColumn("_rank", F.col(order or "_pri")).drop("_pri"), keys, "_rank").drop("_rank")
+    _write_version(spark, merged, target, partition_col, _current_versions(spark, target))
+
+
+def replace_partitions(spark: SparkSession, rows: DataFrame, target: str, partition_col: str, values: list) -> None:
+    """Put ``rows`` in place of the partitions ``values`` (dates or whole
+    numbers) of the versioned table at ``target``. A partition without rows is
+    gone afterwards; the others stay."""
+    gone = {f"{partition_col}={value}" for value in values}
+    kept = {name: version for name, version in _current_versions(spark, target).items() if name not in gone}
+    _write_version(spark, rows, target, partition_col, kept)
 
 
 def run_location(spark: SparkSession, name: str, source: str) -> str:
@@ -119,4 +144,4 @@ def table_location(spark: SparkSession, name: str, source: str) -> str:
     """A location under the shared folder for table ``name`` built from
     ``source``; distinct sources get distinct tables."""
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/versioned/{name}/{tag}"
+    return f"{shared_dir(spark)}/tables/{name}/{tag}"

@@ -355,6 +355,26 @@ FROM c GROUP BY 1, 2
 """
 
 
+def sensor_failure_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the feed into a table of the episodes in which a station's
+    fourth sensor failed, with its first and last failed hour and the number
+    of failed readings; late and re-sent readings correct it."""
+    from tessera.streaming import sensor_failures as SF
+    base = I.table_location(spark, "sensor_failure_episodes", root)
+    SF.run_stream(spark, f"{root.rstrip('/')}/sensor_readings.parquet", base)
+    return SF.read_episodes(spark, base)
+
+
+SENSOR_FAILURE_EPISODES_SQL = f"""
+WITH c AS {LATEST_SQL},
+states AS (SELECT station_id, date_time, sensor_4 <= 200 + sensor_1 / 2 AS failed FROM c),
+numbered AS (SELECT *, count(*) FILTER (NOT failed) OVER (PARTITION BY station_id ORDER BY date_time) AS n_sound
+             FROM states WHERE failed IS NOT NULL)
+SELECT station_id, min(date_time) AS first_hour, max(date_time) AS last_hour, count(*) AS n_readings
+FROM numbered WHERE failed GROUP BY station_id, n_sound
+"""
+
+
 def co_residual_correlations(spark: SparkSession, root: str) -> DataFrame:
     """Correlation of the residuals of a linear log1p carbon monoxide model
     on the five sensors with weather and hour of day."""

@@ -17,6 +17,8 @@ loses nor double counts rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,20 +51,27 @@ def last_loaded_per_day(readings: DataFrame) -> DataFrame:
     return readings.groupBy("station_id", F.to_date("date_time").alias("day")).agg(F.max("loaded_at").alias("x"))
 
 
-def run_stream(spark: SparkSession, source: str, latest_path: str, output_path: str, checkpoint: str,
-               files_per_batch: int = 1) -> None:
-    """Consume every file now under ``source`` (a Parquet file, folder or glob
-    with the sensor schema) and stop; rerunning picks up only new files."""
+def consume(spark: SparkSession, source: str, checkpoint: str, apply: Callable[[DataFrame], None],
+            files_per_batch: int = 1) -> None:
+    """Hand every file now under ``source`` (a Parquet file, folder or glob
+    with the sensor schema) to ``apply`` in micro-batches and stop; rerunning
+    picks up only new files."""
     reader = spark.readStream.schema(SCHEMAS["sensor_readings"]).option("maxFilesPerTrigger", files_per_batch)
     if source.endswith(".parquet") and not any(ch in source for ch in "*?["):
         # A file source watches folders; a one-file glob lets it watch one file.
         source = f"{source[:-1]}[{source[-1]}]"
-    stream = reader.parquet(source)
-    query = (stream.writeStream.foreachBatch(lambda df, _epoch: apply_batch(spark, df, latest_path, output_path))
+    query = (reader.parquet(source).writeStream.foreachBatch(lambda batch, _epoch: apply(batch))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
+def run_stream(spark: SparkSession, source: str, latest_path: str, output_path: str, checkpoint: str,
+               files_per_batch: int = 1) -> None:
+    """Bring the daily summary up to date with the files under ``source``."""
+    consume(spark, source, checkpoint, lambda batch: apply_batch(spark, batch, latest_path, output_path),
+            files_per_batch)
+
+
 def read_output(spark: SparkSession, output_path: str) -> DataFrame:
     schema = ("station_id bigint, day date, n_hours bigint, co_mean double, sensor_1_max double, "
               "last_loaded timestamp_ntz")
