@@ -3,6 +3,11 @@
 A small tree builder closes the tags that HTML lets authors leave out. A walk
 over the tree then skips what is not shown, keeps blocks apart, marks list
 items and lines up the cells of tables.
+
+What is shown follows the ``hidden`` attribute and the ``display`` and
+``visibility`` of style attributes and of the page's own style sheets. Of those,
+rules for single elements count (``p``, ``.note``, ``div#menu.closed``); rules
+that depend on other elements, on states or on a medium are left aside.
 """
 
 from __future__ import annotations
@@ -28,47 +33,102 @@ CLOSES = {
     "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table"}),
     "tbody": ({"thead", "tbody", "tfoot"}, {"table"}), "tfoot": ({"thead", "tbody", "tfoot"}, {"table"}), "body": ({"head"}, set()),
 }
-HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+DECLARATION = re.compile(r"(?:^|[;\s])(display|visibility)\s*:\s*([a-z-]+)\s*(!\s*important)?", re.I)
+COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)|<!--|-->", re.S)
+BRACE = re.compile(r"([{}])")
+SELECTOR = re.compile(r"(?:\*|[a-z][a-z0-9]*)?(?:[.#][\w-]+)*", re.I)
+PART = re.compile(r"[.#]?[\w-]+")
 SPACE = re.compile(r"[ \t\r\n\f]+")
 WIDEST = 40  # longer cells don't set the width of their column
 
 
 class Node:
-    __slots__ = ("tag", "inside", "shown")
+    __slots__ = ("tag", "inside", "attrs")
 
-    def __init__(self, tag: str, shown: bool = True):
-        self.tag, self.shown = tag, shown
+    def __init__(self, tag: str, attrs: dict):
+        self.tag, self.attrs = tag, attrs
         self.inside: list[Node | str] = []
 
 
+class Styles:
+    """Which elements are displayed and visible, by a page's style sheets."""
+
+    def __init__(self) -> None:
+        self.rules: dict[str, list[tuple]] = {}
+        self.count = 0
+
+    def read(self, sheet: str) -> None:
+        """Add the rules of one style sheet."""
+        depth, selectors = 0, ""
+        pieces = BRACE.split(COMMENT.sub(" ", sheet))
+        for before, brace in zip(pieces[::2], pieces[1::2]):
+            if brace == "{":
+                depth += 1
+                if depth == 1:
+                    selectors = before.rpartition(";")[2]
+            elif depth:
+                if depth == 1 and "@" not in selectors:
+                    self._add(selectors, before)
+                depth -= 1
+
+    def _add(self, selectors: str, body: str) -> None:
+        declared = DECLARATION.findall(body)
+        for selector in selectors.split(",") if declared else []:
+            selector = selector.strip()
+            if not selector or not SELECTOR.fullmatch(selector):
+                continue
+            parts = [part if part[0] in ".#" else part.lower() for part in PART.findall(selector)] or ["*"]
+            ids, classes = (sum(part[0] == sign for part in parts) for sign in "#.")
+            self.count += 1
+            for name, value, important in declared:
+                rank = (bool(important), False, ids, classes, len(parts) - ids - classes, self.count)
+                self.rules.setdefault(parts[-1], []).append((set(parts), name.lower(), rank, value.lower()))
+
+    def of(self, node: Node) -> dict[str, str]:
+        """The ``display`` and ``visibility`` that are declared for an element."""
+        found: dict[str, tuple] = {}
+        if self.rules:
+            own = {"*", node.tag, *("." + name for name in (node.attrs.get("class") or "").split()), "#" + (node.attrs.get("id") or "")}
+            for part in own:
+                for parts, name, rank, value in self.rules.get(part, ()):
+                    if parts <= own:
+                        found[name] = max(found.get(name, ()), (rank, value))
+        for name, value, important in DECLARATION.findall(node.attrs.get("style") or ""):
+            found[name.lower()] = max(found.get(name.lower(), ()), ((bool(important), True), value.lower()))
+        return {name: value for name, (_, value) in found.items()}
+
+
 class TreeBuilder(HTMLParser):
     """Builds a tree from any markup, well formed or not."""
 
     def __init__(self) -> None:
         super().__init__()
-        self.root = Node("html")
+        self.root = Node("html", {})
         self.open = [self.root]
+        self.places: dict[str, list[int]] = {}  # where each open tag stands, innermost last
+        self.styles = Styles()
+
+    def _last(self, tags: set) -> int:
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=0)
 
     def _close(self, tags: set, walls: set) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in tags:
-                del self.open[i:]
-                return
-            if self.open[i].tag in walls:
-                return
+        """Close the innermost of ``tags`` and all within it, unless a wall stands between."""
+        place = self._last(tags)
+        if place > self._last(walls):
+            while len(self.open) > place:
+                self.places[self.open.pop().tag].pop()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if self.open[-1].tag == "head" and tag not in IN_HEAD:
-            self.open.pop()  # authors may leave out the end of the head
+            self._close({"head"}, set())  # authors may leave out the end of the head
         if tag in PARAGRAPHS or tag in LINES:
             self._close({"p"}, {"td", "th", "table", "button", "div", "li"})
         if tag in CLOSES:
             self._close(*CLOSES[tag])
-        own = dict(attrs)
-        shown = tag not in UNSEEN and "hidden" not in own and not HIDDEN.search(own.get("style") or "") and (own.get("type") or "").lower() != "hidden"
-        node = Node(tag, shown)
+        node = Node(tag, {name: value for name, value in attrs if name in ("class", "id", "style", "hidden", "type")})
         self.open[-1].inside.append(node)
         if tag not in VOID:
+            self.places.setdefault(tag, []).append(len(self.open))
             self.open.append(node)
 
     def handle_endtag(self, tag: str) -> None:
@@ -76,7 +136,9 @@ class TreeBuilder(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and data.strip(" \t\r\n\f"):
-            self.open.pop()
+            self._close({"head"}, set())
+        if self.open[-1].tag == "style":
+            self.styles.read(data)
         self.open[-1].inside.append(data)
 
 
@@ -129,24 +191,27 @@ def render(html: str) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
-    pages, tables, lists, kept = [Page()], [], [], 0
+    pages, tables, lists, kept, visible = [Page()], [], [], 0, True
     walk: list = [builder.root]
     while walk:  # no recursion: pages may nest deeply
         item = walk.pop()
         page = pages[-1]
         if isinstance(item, str):
-            page.write(item, kept > 0)
+            if visible:
+                page.write(item, kept > 0)
         elif isinstance(item, Node):
-            if not item.shown:
+            tag, style = item.tag, builder.styles.of(item)
+            if tag in UNSEEN or style.get("display", "none" if "hidden" in item.attrs else "") == "none" or (item.attrs.get("type") or "").lower() == "hidden":
                 continue
-            tag = item.tag
+            outside, visible = visible, {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility"), visible)
             page.part(2 if tag in PARAGRAPHS and not (lists and tag in ("ul", "ol")) else tag in LINES or tag == "br")
             if tag in ("ul", "ol"):
                 lists.append(0 if tag == "ol" else None)
             elif tag == "li":
                 if lists and lists[-1] is not None:
                     lists[-1] += 1
-                page.write("  " * (len(lists) - 1) + (f"{lists[-1]}. " if lists and lists[-1] else "- "), True)
+                if visible:
+                    page.write("  " * (len(lists) - 1) + (f"{lists[-1]}. " if lists and lists[-1] else "- "), True)
             elif tag == "table":
                 tables.append([])
             elif tag == "tr" and tables:
@@ -154,10 +219,10 @@ def render(html: str) -> str:
             elif tag in ("td", "th") and tables:
                 pages.append(Page())
             kept += tag in ("pre", "textarea")
-            walk.append((tag,))
+            walk.append((tag, outside))
             walk.extend(reversed(item.inside))
         else:
-            tag = item[0]
+            tag, visible = item
             kept -= tag in ("pre", "textarea")
             if tag in ("ul", "ol"):
                 lists.pop()

@@ -1,5 +1,7 @@
 """Layout of small pages."""
 
+import time
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -18,6 +20,10 @@ from tessera.llm.page_text import extract_text, render
     ("<html><head><title>T</title><p>Hello", "Hello"),
     ("<head>\n<meta charset=utf-8><style>p {}</style>\n<noscript><img src=x>n</noscript><template><p>t</template>\nHello <b>you</b>", "Hello you"),
     ("<head><title>T</title></head><body>a<p>b", "a\n\nb"),
+    ("a<div style='visibility:hidden'>b<ul><li>c<li style='visibility: visible'>d</ul></div>e", "a\n\n- d\n\ne"),
+    ("a<div style='display:none'>b<i style='display:inline;visibility:visible'>c</i></div>d", "ad"),
+    ("<style>/* .b{} */ .x, p#y {color:red; display : none} @media print {.z{display:none}} p .q{display:none}</style><b class='w x'>1</b><b class=z>2</b><p id=y>3</p><p>4 <i class=q>5</i>", "2\n\n4 5"),
+    ("<style>.x{display:none} .x.on{display:block} i{display:none!important}</style><b class=x>1</b><b class='on x'>2</b><b class=x style='display:inline'>3</b><i style='display:inline'>4</i>", "23"),
     ("", ""), ("<p> </p>", ""), ("<table><td>x</table>", "x"),
 ])
 def test_layout(html, text):
@@ -39,3 +45,9 @@ def test_pages(spark):
 def test_a_long_cell_leaves_the_table_in_proportion():
     html = "<table><tr><td>" + "long " * 5000 + "<td>1" + "<tr><td>a<td>2" * 3000 + "</table>"
     assert len(render(html)) < len(html)
+
+
+def test_stray_end_tags_cost_little():
+    start = time.perf_counter()
+    assert render("<i><table>" + "<b>x" * 30000 + "</i></u>" * 30000) == "x" * 30000
+    assert time.perf_counter() - start < 10
