@@ -3,16 +3,20 @@ features and a lasso on title words, and the lasso's tuning grid.
 
 Artist features come from parsing each track's list of artist ids and
 joining the artist table (mean followers and popularity of the known
-artists). Members are fitted on cross-validation folds to get held-out
-predictions; non-negative blend weights are solved from the aggregated
-cross-products of those predictions; members are then refitted on all
-training rows.
+artists). Every setting of every member is fitted on cross-validation folds
+to get held-out predictions. The setting with the lowest error stands for its
+member; non-negative blend weights are solved from the aggregated
+cross-products of the members' predictions, and the chosen settings are then
+refitted on all training rows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from typing import NamedTuple
+
 import numpy as np
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer, Imputer, RegexTokenizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -39,50 +43,58 @@ def track_frame(spark: SparkSession, root: str) -> DataFrame:
     return t.join(enrich, "id", "left")
 
 
-def trees_member() -> Pipeline:
+def feature_steps(vocab: int = 500) -> Pipeline:
+    """Vectors of audio and artist features and of title words, as all members share them."""
     feats = AUDIO + ARTIST
     return Pipeline(stages=[
         Imputer(strategy="median", inputCols=feats, outputCols=[f"{c}_f" for c in feats]),
-        VectorAssembler(inputCols=[f"{c}_f" for c in feats], outputCol="features"),
-        GBTRegressor(labelCol="label", featuresCol="features", maxIter=30, maxDepth=5, stepSize=0.2, seed=4),
+        VectorAssembler(inputCols=[f"{c}_f" for c in feats], outputCol="track_features"),
+        RegexTokenizer(inputCol="name", outputCol="words", pattern=r"[\p{L}\p{N}']+", gaps=False),
+        CountVectorizer(inputCol="words", outputCol="title_features", vocabSize=vocab),
     ])
 
 
-def lasso_member(penalty: float = 0.05, vocab: int = 500) -> Pipeline:
-    return Pipeline(stages=[
-        RegexTokenizer(inputCol="name", outputCol="words", pattern=r"[\p{L}\p{N}']+", gaps=False),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab),
-        LinearRegression(labelCol="label", featuresCol="features", regParam=penalty, elasticNetParam=1.0),
-    ])
+def member_settings() -> dict[str, list[Estimator]]:
+    """The settings that are tried for each member."""
+    return {
+        "trees": [GBTRegressor(labelCol="label", featuresCol="track_features", maxIter=30, maxDepth=depth, stepSize=step, seed=4)
+                  for depth, step in [(3, 0.3), (5, 0.2), (6, 0.1)]],
+        "lasso": [LinearRegression(labelCol="label", featuresCol="title_features", regParam=penalty, elasticNetParam=1.0)
+                  for penalty in (0.01, 0.05, 0.2, 0.5)],
+    }
 
 
-MEMBERS = {"trees": trees_member, "lasso": lasso_member}
+class Stack(NamedTuple):
+    intercept: float
+    weights: dict[str, float]
+    features: PipelineModel
+    members: dict[str, Model]
+    errors: dict[str, list[float]]  # held-out RMSE of every setting
 
 
-def held_out_predictions(train: DataFrame, folds: int, seed: int) -> DataFrame:
-    """(id, label, one prediction column per member) for every training row,
-    each predicted by members fitted without its fold."""
+def held_out_predictions(train: DataFrame, settings: dict[str, list[Estimator]], folds: int, seed: int) -> DataFrame:
+    """(id, label, one column ``<member>_<number>`` per setting) for every
+    training row, each predicted by models fitted without its fold."""
+    names = [f"{member}_{i}" for member, tried in settings.items() for i in range(len(tried))]
+    learners = [learner for tried in settings.values() for learner in tried]
     data = kfold(train, "id", seed, folds).persist()
     parts = []
     for k in range(folds):
-        fit, held = data.filter(F.col("fold") != k), data.filter(F.col("fold") == k)
-        out = held.select("id", "label")
-        for name, make in MEMBERS.items():
-            p = make().fit(fit).transform(held).select("id", F.col("prediction").alias(name))
-            out = out.join(p, "id")
-        parts.append(out)
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    stacked = stacked.checkpoint(eager=True)
+        features = feature_steps().fit(data.filter(F.col("fold") != k))
+        fit = features.transform(data.filter(F.col("fold") != k)).select("label", "track_features", "title_features").persist()
+        models = T.side_by_side(
+            data, lambda i: learners[i].fit(fit, {learners[i].predictionCol: names[i]}), range(len(names)), workers=4)
+        held = features.transform(data.filter(F.col("fold") == k))
+        parts.append(PipelineModel(models).transform(held).select("id", "label", *names))
+        fit.unpersist()
+    predictions = reduce(DataFrame.unionByName, parts).checkpoint(eager=True)
     data.unpersist()
-    return stacked
+    return predictions
 
 
-def blend_weights(preds: DataFrame) -> tuple[float, dict[str, float]]:
+def blend_weights(preds: DataFrame, names: list[str]) -> tuple[float, dict[str, float]]:
     """Non-negative member weights and a free intercept, by least squares on
     centred held-out predictions (cross-products aggregated by Spark)."""
-    names = list(MEMBERS)
     means = preds.agg(F.avg("label").alias("y"), *[F.avg(n).alias(n) for n in names]).first()
     c = {n: F.col(n) - F.lit(means[n]) for n in names}
     cy = F.col("label") - F.lit(means["y"])
@@ -95,35 +107,43 @@ def blend_weights(preds: DataFrame) -> tuple[float, dict[str, float]]:
     return float(intercept), {n: float(w[i]) for i, n in enumerate(names)}
 
 
-def fit_stack(train: DataFrame, folds: int = 5, seed: int = 9):
-    preds = held_out_predictions(train, folds, seed)
-    intercept, weights = blend_weights(preds)
-    members = {name: make().fit(train) for name, make in MEMBERS.items()}
-    return intercept, weights, members
-
-
-def predict_stack(stack, rows: DataFrame, with_members: bool = False) -> DataFrame:
-    intercept, weights, members = stack
-    out = rows.select("id")
-    for name, m in members.items():
-        out = out.join(m.transform(rows).select("id", F.col("prediction").alias(name)), "id")
-    blend = F.lit(intercept)
-    for name, w in weights.items():
+def fit_stack(train: DataFrame, folds: int = 5, seed: int = 9) -> Stack:
+    settings = member_settings()
+    preds = held_out_predictions(train, settings, folds, seed)
+    row = preds.agg(*[M.rmse("label", c).alias(c) for c in preds.columns[2:]]).first()
+    errors = {member: [row[f"{member}_{i}"] for i in range(len(tried))] for member, tried in settings.items()}
+    best = {member: int(np.argmin(tried)) for member, tried in errors.items()}
+    chosen = preds.select("label", *[F.col(f"{member}_{i}").alias(member) for member, i in best.items()])
+    intercept, weights = blend_weights(chosen, list(best))
+    features = feature_steps().fit(train)
+    fit = features.transform(train).select("label", "track_features", "title_features").persist()
+    members = {}
+    for member, i in best.items():
+        learner = settings[member][i]
+        members[member] = learner.fit(fit, {learner.predictionCol: member})
+    fit.unpersist()
+    return Stack(intercept, weights, features, members, errors)
+
+
+def predict_stack(stack: Stack, rows: DataFrame, with_members: bool = False) -> DataFrame:
+    out = PipelineModel([stack.features, *stack.members.values()]).transform(rows)
+    blend = F.lit(stack.intercept)
+    for name, w in stack.weights.items():
         blend = blend + F.lit(w) * F.col(name)
-    cols = ["id", clamp(blend, 0.0, 100.0).alias("popularity")]
-    if with_members:
-        cols += [clamp(F.col(n), 0.0, 100.0).alias(n) for n in members]
-    return out.select(*cols)
+    shown = [clamp(F.col(name), 0.0, 100.0).alias(name) for name in stack.members] if with_members else []
+    return out.select("id", clamp(blend, 0.0, 100.0).alias("popularity"), *shown)
 
 
 def track_popularity_stack(spark: SparkSession, root: str) -> DataFrame:
     """Fit the stack on labelled tracks, predict unlabelled ones, and write
-    the predictions and blend weights."""
+    the predictions, the blend weights and the error of every setting tried."""
     frame = track_frame(spark, root).persist()
     stack = fit_stack(frame.filter(F.col("label").isNotNull()))
     base = I.run_location(spark, "track_popularity_stack", root)
-    spark.createDataFrame([("(Intercept)", stack[0])] + list(stack[1].items()), "term string, weight double") \
+    spark.createDataFrame([("(Intercept)", stack.intercept), *stack.weights.items()], "term string, weight double") \
         .write.mode("errorifexists").parquet(f"{base}/weights")
+    tried = [(member, i, error) for member, errors in stack.errors.items() for i, error in enumerate(errors)]
+    spark.createDataFrame(tried, "member string, setting int, rmse double").write.mode("errorifexists").parquet(f"{base}/settings")
     predict_stack(stack, frame.filter(F.col("label").isNull())).write.mode("errorifexists").parquet(f"{base}/predictions")
     frame.unpersist()
     return spark.read.parquet(f"{base}/predictions")

@@ -10,12 +10,13 @@ def test_stack_quality(spark, root):
     lab = split_random(frame.filter(F.col("label").isNotNull()), "id", 21, 0.8)
     fit, hold = lab.filter("is_train").drop("is_train"), lab.filter("not is_train").drop("is_train")
     stack = Po.fit_stack(fit, folds=3)
-    assert all(w >= 0 for w in stack[1].values())
+    assert all(w >= 0 for w in stack.weights.values())
+    assert all(len(errors) > 2 and min(errors) < max(errors) for errors in stack.errors.values())
     p = Po.predict_stack(stack, hold, with_members=True).join(hold.select("id", "label"), "id")
     mean = fit.agg(F.avg("label")).first()[0]
     rmse = M.scalar(p, M.rmse("label", "popularity"))
     null = M.scalar(p.withColumn("m", F.lit(mean)), M.rmse("label", "m"))
-    best_member = min(M.scalar(p, M.rmse("label", n)) for n in Po.MEMBERS)
+    best_member = min(M.scalar(p, M.rmse("label", n)) for n in stack.members)
     assert rmse <= 0.85 * null
     assert rmse <= 1.02 * best_member
 
