@@ -33,6 +33,15 @@ def test_near_constant(spark):
     rows = [(1, i % 7, 0 if i else 1) for i in range(200)]
     df = spark.createDataFrame(rows, "c int, v int, r int")
     assert Fe.near_constant_columns(df, ["c", "v", "r"]) == ["c", "r"]
+    assert Fe.near_constant_columns(df.limit(3), ["c", "v"]) == ["c"]
+
+
+def test_assembler_learns_which_columns_vary(spark):
+    df = spark.createDataFrame([(float(i % 7), float(i == 0), 1.0) for i in range(200)], "v double, rare double, c double")
+    step = Fe.VaryingAssembler(inputCols=["v", "rare", "c"], outputCol="x")
+    other = spark.createDataFrame([(5.0, 1.0, 9.0)], "v double, rare double, c double")
+    assert step.fit(df).transform(other).first().x.toArray().tolist() == [5.0]
+    assert step.fit(df.filter("v = 1")).transform(other).first().x.toArray().tolist() == [5.0, 1.0, 9.0]
 
 
 def test_ranks_and_quantiles_match_numpy(spark):
