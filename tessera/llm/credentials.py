@@ -8,8 +8,10 @@ scope, found by joining their intervals.
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -25,6 +27,8 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 LOGIN = re.compile(r"""(?:user(?:_?name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9._@-]{3,}""", re.I | re.A)
 RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}={0,2}")
 ENDPOINT = re.compile(r"(?:https?|jdbc|postgres(?:ql)?|mysql|mongodb|redis|s3|ssh|ftp)(?::[a-z]+)?://[^\s\"'<>]+", re.A)
+FOLDER = re.compile(r"(?:^|/)[A-Z]?[a-z]{3,}/")
+SWITCH = re.compile(r"[a-z](?=[A-Z0-9])|[A-Z](?=[a-z0-9])|[0-9](?=[A-Za-z])")
 KINDS = ("assign", "access", "hex", "login", "random", "endpoint")
 SCOPE = 200  # characters between the parts of one credential
 
@@ -37,12 +41,35 @@ def base_spans(text: str) -> list[Span]:
     return sorted(spans + [(m.start(), kind, m.end()) for kind, pattern in ((1, ACCESS), (2, HEX)) for m in pattern.finditer(text)])
 
 
+def looks_random(word: str) -> bool:
+    """Whether a string seems drawn at random: no file path, many different
+    characters, and a change between small, capital and digit at every sixth
+    place or more. Names and slugs change far more rarely."""
+    entropy = sum(n / len(word) * math.log2(len(word) / n) for n in Counter(word).values())
+    return entropy >= 3 and 6 * len(SWITCH.findall(word)) >= len(word) and not FOLDER.search(word)
+
+
+def weak_spans(text: str) -> list[Span]:
+    """Logins, random strings and endpoints, by start.
+
+    What stands in the path of a web address without a login names a page, so
+    it isn't taken for a random string; what follows its ``?`` is.
+    """
+    logins = [(m.start(), 3, m.end()) for m in LOGIN.finditer(text)]
+    endpoints = [(m.start(), 5, m.end()) for m in ENDPOINT.finditer(text)]
+    pages = [(s, s + len(text[s:e].partition("?")[0])) for s, _, e in endpoints if text.startswith("http", s) and "@" not in text[s:e]]
+    starts = [s for s, _ in pages]
+    in_page = lambda at: (i := bisect_left(starts, at + 1)) > 0 and at < pages[i - 1][1]
+    random = [(m.start(), 4, m.end()) for m in RANDOM.finditer(text) if not in_page(m.start()) and looks_random(m[0])]
+    return sorted(logins + random + endpoints)
+
+
 def linked_spans(text: str, base: list[Span], scope: int = SCOPE) -> list[Span]:
     """Weak candidates whose complement stands within ``scope`` characters.
 
     A login needs a secret, a random string an identifier, and an endpoint both.
     """
-    weak = sorted((m.start(), kind, m.end()) for kind, pattern in ((3, LOGIN), (4, RANDOM), (5, ENDPOINT)) for m in pattern.finditer(text))
+    weak = weak_spans(text)
     if not weak:
         return []
     parts = {"identifier": sorted((s, e) for s, k, e in base + weak if k in (1, 3)), "secret": sorted((s, e) for s, k, e in base + weak if k in (0, 2, 4))}
