@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import distributions as D
+from tessera.functions.numeric import safe_div
+from tessera.operators.ordered import prefix_counts
+from tessera.operators.reshape import unpivot
 
 
 def _c(x) -> Column:
@@ -281,3 +284,33 @@ def anova_two_way(df: DataFrame, value: str, a: str, b: str) -> DataFrame:
     t = t.withColumn("f_value", f)
     return t.withColumn("p_value", F.when(F.col("term") != "Residuals", D.f_upper_p(
         F.col("f_value"), F.col("df").cast("double"), F.lit(float(int(total_n) - r_cells)))))
+
+
+def distribution_shift(df: DataFrame, columns: list[str], side: str, a: str, b: str) -> DataFrame:
+    """Compare the values of each column between the rows of side ``a`` and side ``b``.
+
+    Returns one row per column: the share of NULLs and the mean on both sides
+    (``missing_a``, ``mean_a`` and so on, with the names of the sides) and
+    ``distance``, the two-sample Kolmogorov-Smirnov statistic. Numbers that a
+    side has no rows or values for are NULL.
+
+    Rows are counted per distinct value first. The gap between the two
+    distribution functions is then a running sum of whole numbers, so it is
+    exact however the values are split among tasks.
+    """
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    counts = unpivot(df.select(side, *columns), [side], columns, "column", "value").groupBy("column", "value").agg(
+        *[F.count_if(F.col(side) == s).alias(f"n_{s}") for s in (a, b)])
+    known = lambda s: F.sum(F.when(F.col("value").isNotNull(), F.col(f"n_{s}")))
+    totals = counts.groupBy("column").agg(
+        *[known(s).alias(f"known_{s}") for s in (a, b)],
+        *[safe_div(F.sum(F.when(F.col("value").isNull(), F.col(f"n_{s}")).otherwise(0)), F.sum(f"n_{s}")).alias(f"missing_{s}") for s in (a, b)],
+        *[safe_div(F.sum(F.col("value") * F.col(f"n_{s}")), known(s)).alias(f"mean_{s}") for s in (a, b)])
+    whole = lambda c: F.col(c).cast("decimal(19,0)")
+    weighed = counts.filter("value IS NOT NULL").join(totals, "column").select(
+        "column", "value", (whole(f"n_{a}") * whole(f"known_{b}") - whole(f"n_{b}") * whole(f"known_{a}")).alias("step"))
+    gaps = prefix_counts(weighed, ["column"], "value", "step").groupBy("column").agg(
+        F.max(F.abs(F.col("before") + F.col("step"))).cast("double").alias("gap"))
+    return names.join(totals, "column", "left").join(gaps, "column", "left").select(
+        "column", f"missing_{a}", f"missing_{b}", f"mean_{a}", f"mean_{b}",
+        safe_div(F.col("gap"), F.col(f"known_{a}").cast("double") * F.col(f"known_{b}")).alias("distance"))

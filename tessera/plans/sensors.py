@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window as W
+from pyspark.sql import Column, DataFrame, SparkSession, Window as W
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import is_weekend
@@ -375,6 +375,46 @@ FROM numbered WHERE failed GROUP BY station_id, n_sound
 """
 
 
+def finite(c: str) -> Column:
+    """The value as a double; NULL where it is missing, NaN or infinite."""
+    v = F.col(c).cast("double")
+    return F.when(F.abs(v) < float("inf"), v)
+
+
+def sensor_holdout_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far the readings to be scored differ from the labelled ones.
+
+    Per measure: the share of missing values and the mean on either side, and
+    the largest distance between the two distribution functions. A model has
+    to extrapolate where that distance is large.
+    """
+    failed = (F.col("sensor_4") <= 200 + F.col("sensor_1") / 2).cast("double")
+    rows = latest_readings(spark, root, WEATHER + SENSORS + TARGETS).select(
+        F.coalesce(*[F.when(F.col(t).isNull(), "scoring") for t in TARGETS], F.lit("labelled")).alias("side"),
+        *[finite(c).alias(c) for c in WEATHER + SENSORS]).withColumn("sensor_4_failed", failed)
+    measures = [*WEATHER, *SENSORS, "sensor_4_failed"]
+    return S.distribution_shift(rows, measures, "side", "labelled", "scoring").withColumnRenamed("column", "measure")
+
+
+SENSOR_HOLDOUT_DRIFT_SQL = f"""
+WITH c AS {LATEST_SQL},
+f AS (SELECT {' AND '.join(f'{t} IS NOT NULL' for t in TARGETS)} AS labelled,
+             {', '.join(f'CASE WHEN isfinite({m}) THEN {m}::DOUBLE END AS {m}' for m in WEATHER + SENSORS)} FROM c),
+l AS (SELECT labelled, unnest([{', '.join(f"{{'measure': '{m}', 'v': {m}}}" for m in WEATHER + SENSORS)},
+             {{'measure': 'sensor_4_failed', 'v': (sensor_4 <= 200 + sensor_1 / 2)::INTEGER::DOUBLE}}], recursive := true) FROM f),
+t AS (SELECT measure, 1 - count(v) FILTER (labelled) / nullif(count(*) FILTER (labelled), 0) AS missing_labelled,
+             1 - count(v) FILTER (NOT labelled) / nullif(count(*) FILTER (NOT labelled), 0) AS missing_scoring,
+             avg(v) FILTER (labelled) AS mean_labelled, avg(v) FILTER (NOT labelled) AS mean_scoring,
+             nullif(count(v) FILTER (labelled), 0) AS n_labelled, nullif(count(v) FILTER (NOT labelled), 0) AS n_scoring
+      FROM l GROUP BY 1),
+s AS (SELECT measure, count(*) FILTER (labelled) OVER w AS below_labelled, count(*) FILTER (NOT labelled) OVER w AS below_scoring
+      FROM l WHERE v IS NOT NULL WINDOW w AS (PARTITION BY measure ORDER BY v))
+SELECT measure, missing_labelled, missing_scoring, mean_labelled, mean_scoring,
+       max(abs(below_labelled / n_labelled - below_scoring / n_scoring)) AS distance
+FROM t LEFT JOIN s USING (measure) GROUP BY ALL
+"""
+
+
 def co_residual_correlations(spark: SparkSession, root: str) -> DataFrame:
     """Correlation of the residuals of a linear log1p carbon monoxide model
     on the five sensors with weather and hour of day."""

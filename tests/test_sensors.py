@@ -16,6 +16,7 @@ ORACLE = [
     (Se.sensor_corr_matrix, Se.SENSOR_CORR_MATRIX_SQL),
     (Se.station_active_count, Se.STATION_ACTIVE_COUNT_SQL),
     (Se.sensor_null_model_rmse, Se.SENSOR_NULL_MODEL_RMSE_SQL),
+    (Se.sensor_holdout_drift, Se.SENSOR_HOLDOUT_DRIFT_SQL),
 ]
 
 
