@@ -16,6 +16,7 @@ from tessera.operators import ordered as O
 from tessera.operators import stats as S
 from tessera.operators import distributions as Dist
 from tessera.operators.joins import except_keys
+from tessera.operators.neighbours import nearest_rows
 from tessera.sources.files import csv_scan
 from tessera.sources.tables import SCHEMAS, read_table
 
@@ -325,3 +326,20 @@ n AS (
 u AS (SELECT DISTINCT s.id FROM (SELECT id, unnest(artist_ids) AS a FROM r) s ANTI JOIN artists t ON s.a = t.id)
 SELECT id, popularity, n_recordings FROM n WHERE turn = 1 AND id NOT IN (SELECT id FROM u)
 """
+
+
+SOUND = ["danceability", "energy", "loudness", "speechiness", "acousticness", "instrumentalness", "liveness", "valence", "tempo"]
+
+
+def track_similar_tracks(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` tracks that sound most like each track, as a recommendation list.
+
+    Sound features count in units of their standard deviation. A feature that
+    is the same everywhere is left out, as are tracks with a broken feature.
+    """
+    sound = tracks(spark, root).select("id", *[F.col(c).cast("double").alias(c) for c in SOUND]).filter(
+        " AND ".join(f"abs({c}) < double('infinity')" for c in SOUND))
+    spread = sound.agg(*[F.when(F.min(c) < F.max(c), F.stddev_pop(c)).alias(c) for c in SOUND]).first()
+    scaled = [F.col(c) / F.lit(spread[c]) + F.lit(0.0) for c in SOUND if spread[c]]
+    vectors = sound.select("id", F.array(*scaled).cast("array<double>").alias("sound"))
+    return nearest_rows(vectors, "id", "sound", k).withColumnRenamed("other", "similar_id")
