@@ -11,12 +11,15 @@ each cross-validation fold refits them.
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
+import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, MultilayerPerceptronClassifier
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,13 +72,23 @@ def grid_search(train: DataFrame, folds: int = 5, seed: int = 5):
     grid = (ParamGridBuilder().addGrid(tree.maxDepth, [2, 3, 4, 5, 6, 8])
             .addGrid(tree.minInstancesPerNode, [1, 5, 20]).build())
     data = kfold(train, "PassengerId", seed, folds).persist()
-    cv = CrossValidator(estimator=Pipeline(stages=feature_stages() + [tree]), estimatorParamMaps=grid,
-                        evaluator=MulticlassClassificationEvaluator(metricName="accuracy", labelCol="label"),
-                        foldCol="fold", numFolds=folds, parallelism=4)
-    model = cv.fit(data)
-    table = [(", ".join(f"{p.name}={v}" for p, v in pm.items()), float(m)) for pm, m in zip(grid, model.avgMetrics)]
+    scores = []
+    for k in range(folds):  # the features of a fold are the same for every setting
+        prep = Pipeline(stages=feature_stages()).fit(data.filter(F.col("fold") != k))
+        ready = prep.transform(data).select("fold", "label", "features").persist()
+        fits = tree.fitMultiple(ready.filter(F.col("fold") != k), grid)
+        with ThreadPool(4) as pool:
+            models = dict(pool.map(inheritable_thread_target(lambda _: next(fits)), grid))
+        held = ready.filter(F.col("fold") == k)
+        for i, model in models.items():
+            held = model.setPredictionCol(f"p{i}").setRawPredictionCol("").setProbabilityCol("").transform(held)
+        scores.append(held.agg(*[M.accuracy("label", f"p{i}") for i in range(len(grid))]).first())
+        ready.unpersist()
+    means = np.mean([s for s in scores if s[0] is not None], axis=0)
+    table = [(", ".join(f"{p.name}={v}" for p, v in pm.items()), float(m)) for pm, m in zip(grid, means)]
+    best = Pipeline(stages=feature_stages() + [tree.copy(grid[int(np.argmax(means))])]).fit(data)
     data.unpersist()
-    return model.bestModel, table
+    return best, table
 
 
 def survival_grid_search(spark: SparkSession, root: str) -> DataFrame:
