@@ -1,10 +1,10 @@
 """Regular hourly series: completing gaps, classical decomposition and
-seasonal offsets. Every window is partitioned by series, so the work
-spreads across series and never meets in one task."""
+seasonal offsets. Every window is partitioned by series and nothing is joined,
+so rows dealt by series once move no more, and the work spreads across series."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window as W
+from pyspark.sql import Column, DataFrame, Window as W
 from pyspark.sql import functions as F
 
 from tessera.operators.ordered import fill_forward
@@ -12,18 +12,20 @@ from tessera.operators.ordered import fill_forward
 
 def complete_hours(df: DataFrame, series: list[str], ts: str, flag: str = "is_gap") -> DataFrame:
     """Insert every absent hour between each series' first and last time,
-    flagged with ``flag``. The hour grid is generated one day at a time, so
-    no single array holds a whole long series."""
-    span = df.groupBy(*series).agg(F.min(ts).alias("_t0"), F.max(ts).alias("_t1"))
-    days = span.select(*series, "_t0", "_t1", F.explode(F.sequence(
-        F.date_trunc("day", "_t0"), F.date_trunc("day", "_t1"), F.expr("INTERVAL 1 DAY"))).alias("_day"))
-    hours = days.select(*series, F.explode(F.sequence(
-        F.greatest(F.col("_day"), F.col("_t0")),
-        F.least(F.col("_day") + F.expr("INTERVAL 23 HOURS"), F.col("_t1")),
-        F.expr("INTERVAL 1 HOUR"))).alias(ts))
-    hours = hours.withColumn(ts, F.col(ts).cast(df.schema[ts].dataType))
-    return hours.join(df.withColumn("_present", F.lit(True)), series + [ts], "left").withColumn(
-        flag, F.col("_present").isNull()).drop("_present")
+    flagged with ``flag``. Hours count from the first time; rows between them
+    are left out. Each row brings the absent hours that follow it, so no
+    single array holds a whole long series."""
+    within_hour = lambda c: F.minute(c) * 60 + F.date_part(F.lit("SECOND"), c)
+    of_series = W.partitionBy(*series)
+    on_hour = df.filter(F.col(ts).isNotNull()).withColumn("_t0", F.min(ts).over(of_series)).filter(
+        within_hour(F.col(ts)) == within_hour(F.col("_t0"))).withColumn("_next", F.lead(ts).over(of_series.orderBy(ts)))
+    hour = F.expr("INTERVAL 1 HOUR")
+    absent = F.when(F.col("_next") > F.col(ts) + hour, F.sequence(F.col(ts) + hour, F.col("_next") - hour, hour))
+    hours = on_hour.select("*", F.posexplode(F.concat(F.array(ts), F.coalesce(absent, F.array().cast(
+        f"array<{df.schema[ts].dataType.simpleString()}>")))).alias("_at", "_hour"))
+    own = F.col("_at") == 0
+    return hours.select(*series, F.col("_hour").alias(ts), *[F.when(own, F.col(c)).alias(c) for c in df.columns
+                                                             if c not in (*series, ts)], (~own).alias(flag))
 
 
 def fill_gaps(df: DataFrame, series: list[str], ts: str, measures: list[str], flag: str = "is_gap") -> DataFrame:
@@ -33,31 +35,47 @@ def fill_gaps(df: DataFrame, series: list[str], ts: str, measures: list[str], fl
     return fill_forward(full, series, ts, measures)
 
 
-def decompose(df: DataFrame, series: list[str], ts: str, value: str, period: int = 24) -> DataFrame:
-    """Classical additive decomposition of hourly rows (consecutive hours)
-    with an even ``period``.
+def _trend(value: str, series: list[str], ts: str, period: int) -> Column:
+    """One window of ``period + 1`` rows whose ends count half; running counts tell whether it is full."""
+    half = period // 2
+    order = W.partitionBy(*series).orderBy(ts)
+    known = lambda end: F.count(value).over(order.rowsBetween(W.unboundedPreceding, end))
+    ends = F.lag(value, half).over(order) + F.lead(value, half).over(order)
+    total = F.sum(value).over(order.rowsBetween(-half, half)) - ends / 2
+    return F.when(known(half) - known(-half - 1) == period + 1, total / period)
+
+
+def decompose_each(df: DataFrame, series: list[str], ts: str, values: list[str], period: int = 24) -> DataFrame:
+    """Classical additive decomposition of several columns of hourly rows
+    (consecutive hours) with an even ``period``; column ``c`` gains
+    ``c_trend`` and ``c_seasonal``.
 
     trend: mean of the two ``period``-row means over t-p/2..t+p/2-1 and
     t-p/2+1..t+p/2, NULL where a window leaves the series or holds a NULL;
     seasonal: the mean detrended value of the hour of day, centred on zero
-    over the ``period`` hours; also remainder and the seasonally adjusted
-    value. Hour means are a small (series x period) table joined back."""
-    half = period // 2
-    order = W.partitionBy(*series).orderBy(ts)
-    w1 = order.rowsBetween(-half, half - 1)
-    w2 = order.rowsBetween(-half + 1, half)
+    over the hours of day that have one."""
+    of_hour, of_series = W.partitionBy(*series, "_hour"), W.partitionBy(*series)
+    t = df.select("*", F.hour(ts).alias("_hour"), *[_trend(v, series, ts, period).alias(f"{v}_trend") for v in values])
+    t = t.select("*", F.count(F.lit(1)).over(of_hour).alias("_rows"),
+                 *[F.avg(F.col(v) - F.col(f"{v}_trend")).over(of_hour).alias(f"_{v}_mean") for v in values])
+    # Every row of an hour of day counts as its share of that hour, so each hour weighs the same.
+    shared = lambda c: F.sum(c / F.col("_rows")).over(of_series)
+    centre = lambda m: shared(F.col(m)) / F.round(shared(F.when(F.col(m).isNotNull(), 1.0)))
+    return t.select(*df.columns, *[f"{v}_trend" for v in values],
+                    *[(F.col(f"_{v}_mean") - centre(f"_{v}_mean")).alias(f"{v}_seasonal") for v in values])
+
+
+def decompose(df: DataFrame, series: list[str], ts: str, value: str, period: int = 24) -> DataFrame:
+    """Trend, seasonal, remainder and seasonally adjusted value of one column, as ``decompose_each`` finds them."""
     v = F.col(value)
-    ok = (F.count(v).over(w1) == period) & (F.count(v).over(w2) == period)
-    trend = F.when(ok, (F.avg(v).over(w1) + F.avg(v).over(w2)) / 2.0)
-    t = df.withColumn("trend", trend).withColumn("_hour", F.hour(ts)).withColumn("_detr", v - F.col("trend"))
-    hourly = t.groupBy(*series, "_hour").agg(F.avg("_detr").alias("_hm"))
-    hourly = hourly.withColumn("seasonal", F.col("_hm") - F.avg("_hm").over(W.partitionBy(*series))).drop("_hm")
-    out = t.join(hourly, series + ["_hour"], "left")
-    return (out.withColumn("remainder", v - F.col("trend") - F.col("seasonal"))
-            .withColumn("season_adjust", v - F.col("seasonal")).drop("_detr", "_hour"))
+    return (decompose_each(df, series, ts, [value], period)
+            .withColumnsRenamed({f"{value}_trend": "trend", f"{value}_seasonal": "seasonal"})
+            .withColumn("remainder", v - F.col("trend") - F.col("seasonal"))
+            .withColumn("season_adjust", v - F.col("seasonal")))
 
 
 def seasonal_offsets(df: DataFrame, series: list[str], ts: str, value: str, period: int = 24) -> DataFrame:
     """Fitted state: the seasonal component of each series per hour of day."""
-    d = decompose(df, series, ts, value, period)
-    return d.groupBy(*series, F.hour(ts).alias("hour")).agg(F.first("seasonal", ignorenulls=True).alias("offset"))
+    t = df.withColumn("_trend", _trend(value, series, ts, period))
+    hourly = t.groupBy(*series, F.hour(ts).alias("hour")).agg(F.avg(F.col(value) - F.col("_trend")).alias("_mean"))
+    return hourly.select(*series, "hour", (F.col("_mean") - F.avg("_mean").over(W.partitionBy(*series))).alias("offset"))

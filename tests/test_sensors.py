@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from tessera.operators import timeseries as TS
 from tessera.plans import sensors as Se
 from tests.compare import assert_same, duck
 
@@ -66,3 +67,20 @@ def test_ingest_is_idempotent(spark, root):
     a = Se.sensor_ingest_latest(spark, root).count()
     b = Se.sensor_ingest_latest(spark, root).count()
     assert a == b
+
+
+def _moves(df):
+    """How often rows move between tasks, by the plan."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.count("Exchange hashpartitioning"), plan.count("Join")
+
+
+def test_hours_count_from_the_first_time(spark):
+    rows = spark.sql("SELECT 1 AS s, timestamp_ntz '2021-03-01 22:30:00' AS t, 5.0D AS v UNION ALL SELECT 1, timestamp_ntz '2021-03-02 01:30:00', 7.0D")
+    out = TS.fill_gaps(rows, ["s"], "t", ["v"]).orderBy("t").collect()
+    assert [(r.t.hour, r.t.minute, r.v, r.is_gap) for r in out] == [(22, 30, 5.0, False), (23, 30, 5.0, True), (0, 30, 5.0, True), (1, 30, 7.0, False)]
+
+
+def test_offsets_are_learned_without_joining_readings(spark, root):
+    clean = Se.latest_readings(spark, root, ["target_benzene"], by_station=True)
+    assert _moves(Se.benzene_offsets(clean)) == (1, 0)
