@@ -84,3 +84,8 @@ def test_hours_count_from_the_first_time(spark):
 def test_offsets_are_learned_without_joining_readings(spark, root):
     clean = Se.latest_readings(spark, root, ["target_benzene"], by_station=True)
     assert _moves(Se.benzene_offsets(clean)) == (1, 0)
+
+
+def test_daily_cycles_are_removed_in_one_pass(spark, root):
+    assert _moves(Se.decomposed_measures(spark, root)) == (1, 0)
+    assert _moves(Se.sensor_decompose_many(spark, root)) == (1, 0)
