@@ -1,8 +1,10 @@
 """Held-out accuracy of the quality score, and odd rows."""
 
 import numpy as np
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
-from tessera.llm.quality_score import quality_report, quality_scores, rank_pairs
+from tessera.llm.quality_score import label_pairs, quality_report, quality_scores, rank_pairs
 from tests.conftest import data_root
 
 
@@ -31,3 +33,11 @@ def test_ranking():
     weights, cut = rank_pairs(features, features[:, 1] > 0.5)
     assert abs(weights[1]) > 10 * max(abs(weights[0]), abs(weights[2]))
     assert np.mean((features @ weights >= cut) == (features[:, 1] > 0.5)) > 0.98
+
+
+def test_every_label_counts(spark):
+    rows = [(i, [0.0, float(i)] if i % 7 == 0 else [float(i), 0.0], int(i % 7 == 0)) for i in range(1, 30_001)]
+    known = spark.createDataFrame(rows, "doc_id long, features array<double>, quality int")
+    gap = vector_to_array("gap")
+    met = label_pairs(known).agg(*[F.count_distinct(F.abs(gap[i])) for i in (0, 1)]).first()
+    assert sum(met) == len(rows)
