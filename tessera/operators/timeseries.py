@@ -4,7 +4,7 @@ so rows dealt by series once move no more, and the work spreads across series.""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window as W
+from pyspark.sql import DataFrame, Window as W
 from pyspark.sql import functions as F
 
 from tessera.operators.ordered import fill_forward
@@ -35,14 +35,16 @@ def fill_gaps(df: DataFrame, series: list[str], ts: str, measures: list[str], fl
     return fill_forward(full, series, ts, measures)
 
 
-def _trend(value: str, series: list[str], ts: str, period: int) -> Column:
-    """One window of ``period + 1`` rows whose ends count half; running counts tell whether it is full."""
+def _with_trends(df: DataFrame, series: list[str], ts: str, values: list[str], period: int) -> DataFrame:
+    """Add ``c_trend`` for each column: the mean of two windows one row apart,
+    the second being the next row's first. Running counts tell whether both are full."""
     half = period // 2
     order = W.partitionBy(*series).orderBy(ts)
-    known = lambda end: F.count(value).over(order.rowsBetween(W.unboundedPreceding, end))
-    ends = F.lag(value, half).over(order) + F.lead(value, half).over(order)
-    total = F.sum(value).over(order.rowsBetween(-half, half)) - ends / 2
-    return F.when(known(half) - known(-half - 1) == period + 1, total / period)
+    known = lambda v, end: F.count(v).over(order.rowsBetween(W.unboundedPreceding, end))
+    means = df.select("*", *[F.avg(v).over(order.rowsBetween(-half, half - 1)).alias(f"_{v}_window") for v in values],
+                      *[(known(v, half) - known(v, -half - 1) == period + 1).alias(f"_{v}_full") for v in values])
+    both = lambda v: (F.col(f"_{v}_window") + F.lead(f"_{v}_window").over(order)) / 2.0
+    return means.select(*df.columns, *[F.when(F.col(f"_{v}_full"), both(v)).alias(f"{v}_trend") for v in values])
 
 
 def decompose_each(df: DataFrame, series: list[str], ts: str, values: list[str], period: int = 24) -> DataFrame:
@@ -55,7 +57,7 @@ def decompose_each(df: DataFrame, series: list[str], ts: str, values: list[str],
     seasonal: the mean detrended value of the hour of day, centred on zero
     over the hours of day that have one."""
     of_hour, of_series = W.partitionBy(*series, "_hour"), W.partitionBy(*series)
-    t = df.select("*", F.hour(ts).alias("_hour"), *[_trend(v, series, ts, period).alias(f"{v}_trend") for v in values])
+    t = _with_trends(df, series, ts, values, period).withColumn("_hour", F.hour(ts))
     t = t.select("*", F.count(F.lit(1)).over(of_hour).alias("_rows"),
                  *[F.avg(F.col(v) - F.col(f"{v}_trend")).over(of_hour).alias(f"_{v}_mean") for v in values])
     # Every row of an hour of day counts as its share of that hour, so each hour weighs the same.
@@ -76,6 +78,6 @@ def decompose(df: DataFrame, series: list[str], ts: str, value: str, period: int
 
 def seasonal_offsets(df: DataFrame, series: list[str], ts: str, value: str, period: int = 24) -> DataFrame:
     """Fitted state: the seasonal component of each series per hour of day."""
-    t = df.withColumn("_trend", _trend(value, series, ts, period))
-    hourly = t.groupBy(*series, F.hour(ts).alias("hour")).agg(F.avg(F.col(value) - F.col("_trend")).alias("_mean"))
+    t = _with_trends(df, series, ts, [value], period)
+    hourly = t.groupBy(*series, F.hour(ts).alias("hour")).agg(F.avg(F.col(value) - F.col(f"{value}_trend")).alias("_mean"))
     return hourly.select(*series, "hour", (F.col("_mean") - F.avg("_mean").over(W.partitionBy(*series))).alias("offset"))
