@@ -12,12 +12,13 @@ emits only as many links as join its members.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window as W
 from pyspark.sql import functions as F
 
 from tessera.llm.anchors import MIX, word_codes, word_grams
@@ -118,23 +119,28 @@ def _bucket_links(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return key[own], key[label[own]]
 
 
-def candidate_links(texts: DataFrame, frequent: tuple[np.ndarray, np.ndarray], bucket: int = BUCKET) -> DataFrame:
-    """Links ``a, b`` that join all sets with a similar one; nodes that are no set's key may stand between."""
+def candidate_links(texts: DataFrame, counts: DataFrame, frequent: tuple[np.ndarray, np.ndarray], bucket: int = BUCKET) -> DataFrame:
+    """Links ``a, b`` that join all sets with a similar one; nodes that are no set's key may stand between.
+
+    Most early runs stand in one text only. So they travel alone at first; the
+    ``counts`` by class (``key, classes``) join those that texts of like size share.
+    """
     known = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def first_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                own = shingle_set(text.as_py())
-                if len(own):
-                    run, met = _first_runs(own, known.value)
-                    classes = np.bincount((own >> np.uint64(3) & np.uint64(CLASSES - 1)).astype(int), minlength=CLASSES)
-                    rows.append((run, met > bucket, _key(own), len(own), classes.astype(np.uint8).tobytes()))
-            run, often, key, size, classes = zip(*rows) if rows else ([np.empty(0, np.uint64)], [np.empty(0, bool)], [], [], [])
-            text = pa.array(np.repeat(np.arange(len(key)), [len(r) for r in run][: len(key)]))
-            repeated = (pa.array(c, kind).take(text) for c, kind in ((key, pa.int64()), (size, pa.int64()), (classes, pa.binary())))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(run).view(np.int64)), *repeated, pa.array(np.concatenate(often))], ["run", "key", "size", "classes", "often"])
+            sets = {_key(own): own for own in (shingle_set(text.as_py()) for text in batch["text"]) if len(own)}
+            found = [_first_runs(own, known.value) for own in sets.values()]
+            held = np.array([len(run) for run, _ in found], np.int64)
+            rows = np.empty(held.sum(), np.dtype([("run", np.int64), ("key", np.int64), ("size", np.int64)]))
+            rows["run"] = np.concatenate([np.empty(0, np.uint64), *(run for run, _ in found)]).view(np.int64)
+            rows["key"] = np.repeat(np.array(list(sets), np.int64), held)
+            rows["size"] = np.repeat(np.array([len(own) for own in sets.values()], np.int64), held)
+            often = np.concatenate([np.empty(0, np.int64), *(met for _, met in found)]) > bucket
+            links = np.unique(np.stack(_hubs(rows[often])), axis=1)
+            rows = rows[~often]
+            columns = [np.concatenate(c) for c in ((rows["run"], links[0]), (rows["key"], links[1]), (rows["size"], np.zeros_like(links[0])))]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["run", "key", "size"])
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = np.dtype([("run", np.int64), ("key", np.int64), ("size", np.int64), ("classes", np.uint8, CLASSES)])
@@ -146,7 +152,7 @@ def candidate_links(texts: DataFrame, frequent: tuple[np.ndarray, np.ndarray], b
                 for name in ("run", "key", "size"):
                     rows[name] = batch[name].to_numpy()
                 rows["classes"] = np.frombuffer(b"".join(batch["classes"].to_pylist()), np.uint8).reshape(-1, CLASSES)
-                often = batch["often"].to_numpy(zero_copy_only=False) | (flooded is not None and rows["run"] == flooded)
+                often = np.full(len(rows), flooded is not None) & (rows["run"] == flooded)
                 links.append(_hubs(rows[often]))
                 held = np.concatenate([held, rows[~often]])
             ready = int(np.searchsorted(held["run"], held["run"][-1])) if batch is not None and len(held) else len(held)  # the last run may go on
@@ -155,15 +161,19 @@ def candidate_links(texts: DataFrame, frequent: tuple[np.ndarray, np.ndarray], b
                 flooded = held["run"][0]
                 links.append(_hubs(held))
                 held = held[:0]
-            _, inverse, counts = np.unique(now["run"], return_inverse=True, return_counts=True)
-            crowded = counts[inverse] > bucket
+            _, inverse, met = np.unique(now["run"], return_inverse=True, return_counts=True)
+            crowded = met[inverse] > bucket
             links += [_hubs(now[crowded]), _bucket_links(now[~crowded])]
             a, b = (np.concatenate([link[i] for link in links]) for i in (0, 1))
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    rows = texts.mapInArrow(first_runs, "run long, key long, size long, classes binary, often boolean")
-    dealt = rows.repartition(F.when(F.col("often"), F.xxhash64("run", "key")).otherwise(F.col("run"))).sortWithinPartitions("often", "run")
-    return dealt.mapInArrow(linked, "a long, b long").distinct()
+    by_size = W.partitionBy("run").orderBy("size")
+    near = (100 * F.lag("size").over(by_size) >= PERCENT * F.col("size")) | (100 * F.col("size") >= PERCENT * F.lead("size").over(by_size))
+    rows = texts.mapInArrow(first_runs, "run long, key long, size long").withColumn("near", near)
+    shared = saved(rows.where("near OR size = 0").select("run", "key", "size"), "shared-runs")  # links have no size
+    dealt = shared.where("size > 0").join(counts.hint("shuffle_hash"), "key").select("run", "key", "size", "classes")
+    met = dealt.repartition("run").sortWithinPartitions("run").mapInArrow(linked, "a long, b long")
+    return met.union(shared.where("size = 0").select("run", "key")).distinct()
 
 
 def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
@@ -176,6 +186,11 @@ def _key(own: np.ndarray) -> int:
     return xxhash.xxh64_intdigest(own.tobytes()) - (1 << 63)
 
 
+def _classes(own: np.ndarray) -> bytes:
+    """How many runs of a set fall into each class."""
+    return np.bincount((own >> np.uint64(3) & np.uint64(CLASSES - 1)).astype(int), minlength=CLASSES).astype(np.uint8).tobytes()
+
+
 def _common(row: np.ndarray, column: np.ndarray, rows: int) -> np.ndarray:
     """How many columns each two rows share, from the places of a 0/1 matrix."""
     total = np.zeros((rows, rows), np.float32)
@@ -218,32 +233,40 @@ def similar_sets(sets: list[np.ndarray], orders: int = 2) -> list[tuple[int, int
     return [(int(open_[i]), int(open_[j])) for i, j in enumerate(label) if i != j]
 
 
-def verified_links(members: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
-    """Links ``a, b`` between keys of similar sets, from rows ``cluster, key, runs``."""
-    sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("runs")).alias("bytes")).where("n > 1")
+def dealt_members(members: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
+    """Where the members of each cluster meet: ``row_key, key, tiles``, from rows ``cluster, key, row_key, n_shingles``."""
+    sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.sum(8 * F.col("n_shingles")).alias("bytes")).where("n > 1")
     parts = F.ceil(F.greatest(F.col("n") / part_rows, F.col("bytes") / PART_BYTES))
     own = F.pmod(F.xxhash64("key"), F.col("parts"))
     others = F.when(F.col("parts") > 1, F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda o: F.xxhash64("cluster", F.least(o, own), F.greatest(o, own)))).otherwise(F.array(F.xxhash64("cluster")))
-    dealt = members.join(sizes.select("cluster", parts.alias("parts")), "cluster").select(F.explode(others).alias("tile"), "key", "runs")
+    return members.join(sizes.select("cluster", parts.alias("parts")), "cluster").select("row_key", "key", others.alias("tiles"))
+
+
+def verified_links(members: DataFrame) -> DataFrame:
+    """Links ``a, b`` between keys of similar sets, from rows ``tile, key, packed``.
+
+    A packed text takes a fraction of the room of its set, so texts travel and
+    the sets are made anew where they are compared.
+    """
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, np.ndarray] = {}
         last = None
 
-        def packed() -> pa.RecordBatch:
+        def links() -> pa.RecordBatch:
             keys = list(held)
-            links = similar_sets(list(held.values())) if len(held) > 1 else []
-            return pa.RecordBatch.from_arrays([pa.array([keys[link[i]] for link in links], pa.int64()) for i in (0, 1)], ["a", "b"])
+            found = similar_sets(list(held.values())) if len(held) > 1 else []
+            return pa.RecordBatch.from_arrays([pa.array([keys[link[i]] for link in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
         for batch in batches:
-            for tile, key, runs in zip(batch["tile"].to_pylist(), batch["key"].to_pylist(), batch["runs"]):
+            for tile, key, packed in zip(batch["tile"].to_pylist(), batch["key"].to_pylist(), batch["packed"]):
                 if tile != last:
-                    yield packed()
+                    yield links()
                     held, last = {}, tile
-                held[key] = np.frombuffer(runs.as_py(), np.uint64)
-        yield packed()
+                held[key] = shingle_set(zlib.decompress(packed.as_py()))
+        yield links()
 
-    return dealt.repartition("tile").sortWithinPartitions("tile", "key").mapInArrow(compared, "a long, b long")
+    return members.repartition("tile").sortWithinPartitions("tile", "key").mapInArrow(compared, "a long, b long")
 
 
 def similar_groups(documents: DataFrame, often: int = OFTEN, bucket: int = BUCKET, part_rows: int = PART_ROWS) -> DataFrame:
@@ -261,15 +284,16 @@ def similar_groups(documents: DataFrame, often: int = OFTEN, bucket: int = BUCKE
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(t.as_py()) for t in batch["text"]]
-            columns = [pa.array([len(s) for s in sets], pa.int64()), pa.array([_key(s) if len(s) else None for s in sets], pa.int64())]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row_key"], *columns], ["doc_id", "row_key", "n_shingles", "key"])
+            columns = [pa.array([len(s) for s in sets], pa.int64()), pa.array([_key(s) if len(s) else None for s in sets], pa.int64()), pa.array([_classes(s) for s in sets], pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row_key"], *columns], ["doc_id", "row_key", "n_shingles", "key", "classes"])
 
-    rows = saved(texts.mapInArrow(described, "doc_id long, row_key long, n_shingles long, key long"), "shingle-sets")
+    rows = saved(texts.mapInArrow(described, "doc_id long, row_key long, n_shingles long, key long, classes binary"), "shingle-sets")
     only_text = texts.select("text")
     frequent = frequent_runs(only_text, often)
-    clusters = smallest_reachable(candidate_links(only_text, frequent, bucket)).toDF("key", "cluster")
-    one_each = rows.where("key IS NOT NULL").groupBy("key").agg(F.min("row_key").alias("row_key"))
-    searched = saved(one_each.join(clusters, "key"), "clusters")
+    counts = rows.where("key IS NOT NULL").select("key", "classes").dropDuplicates(["key"])
+    clusters = smallest_reachable(candidate_links(only_text, counts, frequent, bucket)).toDF("key", "cluster")
+    one_each = rows.where("key IS NOT NULL").groupBy("key").agg(F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n_shingles"))
+    searched = saved(dealt_members(one_each.join(clusters, "key"), part_rows), "clusters")
 
     place = F.pmod(F.xxhash64("row_key"), F.lit(MARKS)).cast("int")
     marks = np.zeros(MARKS, bool)
@@ -280,11 +304,11 @@ def similar_groups(documents: DataFrame, often: int = OFTEN, bucket: int = BUCKE
         marked = np.unpackbits(known.value).astype(bool)
         for batch in batches:
             batch = batch.filter(pa.array(marked[batch["place"].to_numpy()]))
-            yield pa.RecordBatch.from_arrays([batch["row_key"], pa.array([shingle_set(t.as_py()).tobytes() for t in batch["text"]], pa.binary())], ["row_key", "runs"])
+            yield pa.RecordBatch.from_arrays([batch["row_key"], pa.array([zlib.compress(t.as_py()) for t in batch["text"]], pa.binary())], ["row_key", "packed"])
 
-    sets = texts.select("row_key", place.alias("place"), "text").mapInArrow(members, "row_key long, runs binary")
-    own = sets.join(searched.hint("shuffle_hash"), "row_key").select("cluster", "key", "runs")
-    roots = smallest_reachable(verified_links(saved(own, "members"), part_rows)).toDF("key", "root")
+    packed = texts.select("row_key", place.alias("place"), "text").mapInArrow(members, "row_key long, packed binary")
+    own = packed.join(searched.hint("shuffle_hash"), "row_key").select(F.explode("tiles").alias("tile"), "key", "packed")
+    roots = smallest_reachable(verified_links(own)).toDF("key", "root")
     grouped = rows.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("first")).join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
     names = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
     named = grouped.join(names, "root").select("key", "component_id")

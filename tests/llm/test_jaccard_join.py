@@ -1,10 +1,12 @@
 """Groups of similar texts against a comparison of all pairs."""
 
+import os
 import random
 
 import pytest
 
 from tessera.llm.jaccard_join import similar_groups
+from tessera.session import shared_dir
 
 
 def plain_set(text):
@@ -62,3 +64,14 @@ def test_empty_and_unnamed(spark):
     documents = spark.createDataFrame([(None, "a b c d"), (None, "A b c d"), (5, "a b c d"), (None, None)], "doc_id long, text string")
     assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in similar_groups(documents).collect()) == [(0, 0, 0), (0, 2, 5), (0, 2, 5), (5, 2, 5)]
     assert similar_groups(documents.limit(0)).count() == 0
+
+
+def test_saved_steps_take_less_room_than_the_texts(spark):
+    def stored():
+        return sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(shared_dir(spark)) for name in names)
+
+    words = [f"word{i}" for i in range(2000)]
+    rows = [(i, " ".join(words[:i] + ["changed"] + words[i + 1 :])) for i in range(200)]
+    before = stored()
+    assert {r.component_id for r in similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == {0}
+    assert stored() - before < sum(len(text) for _, text in rows) / 4
