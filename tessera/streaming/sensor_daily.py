@@ -52,11 +52,15 @@ def last_loaded_per_day(readings: DataFrame) -> DataFrame:
 
 
 def consume(spark: SparkSession, source: str, checkpoint: str, apply: Callable[[DataFrame], None],
-            files_per_batch: int = 1) -> None:
+            files_per_batch: int | None = None) -> None:
     """Hand every file now under ``source`` (a Parquet file, folder or glob
-    with the sensor schema) to ``apply`` in micro-batches and stop; rerunning
-    picks up only new files."""
-    reader = spark.readStream.schema(SCHEMAS["sensor_readings"]).option("maxFilesPerTrigger", files_per_batch)
+    with the sensor schema) to ``apply`` and stop; rerunning picks up only new
+    files. All waiting files form one micro-batch unless ``files_per_batch``
+    splits them: each batch rewrites the days it touches, so a backlog taken
+    file by file would rewrite the same days over and over."""
+    reader = spark.readStream.schema(SCHEMAS["sensor_readings"])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if source.endswith(".parquet") and not any(ch in source for ch in "*?["):
         # A file source watches folders; a one-file glob lets it watch one file.
         source = f"{source[:-1]}[{source[-1]}]"
@@ -66,7 +70,7 @@ def consume(spark: SparkSession, source: str, checkpoint: str, apply: Callable[[
 
 
 def run_stream(spark: SparkSession, source: str, latest_path: str, output_path: str, checkpoint: str,
-               files_per_batch: int = 1) -> None:
+               files_per_batch: int | None = None) -> None:
     """Bring the daily summary up to date with the files under ``source``."""
     consume(spark, source, checkpoint, lambda batch: apply_batch(spark, batch, latest_path, output_path),
             files_per_batch)

@@ -33,6 +33,15 @@ def test_restart_with_late_files_loses_and_double_counts_nothing(spark, root):
     assert_same(SD.read_output(spark, out), root, Se.SENSOR_STREAM_DAILY_SQL)
 
 
+def test_waiting_files_are_taken_together(spark, root):
+    work = tempfile.mkdtemp(prefix="backlog-test-")
+    raw = Se.raw_readings(spark, root)
+    raw.repartition(5).write.parquet(f"{work}/in")
+    batches = []
+    SD.consume(spark, f"{work}/in", f"{work}/ckpt", lambda batch: batches.append(batch.count()))
+    assert batches == [raw.count()]
+
+
 def test_failure_episodes_match_sql(spark, root, odd_root):
     for folder in (root, odd_root):
         assert_same(Se.sensor_failure_episodes(spark, folder), folder, Se.SENSOR_FAILURE_EPISODES_SQL)
