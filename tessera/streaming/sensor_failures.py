@@ -68,7 +68,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, base: str) -> None:
     replace_partitions(spark, episodes, f"{base}/episodes", "station_group", touched["groups"])
 
 
-def run_stream(spark: SparkSession, source: str, base: str, files_per_batch: int = 1) -> None:
+def run_stream(spark: SparkSession, source: str, base: str, files_per_batch: int | None = None) -> None:
     """Bring the episodes under ``base`` up to date with the files under
     ``source``; after a stop, the next run goes on where the last one ended."""
     consume(spark, source, f"{base}/_checkpoint", lambda batch: apply_batch(spark, batch, base), files_per_batch)
