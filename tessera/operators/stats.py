@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import distributions as D
 from tessera.functions.numeric import safe_div
-from tessera.operators.ordered import prefix_counts
+from tessera.operators.ordered import average_rank, prefix_counts
 from tessera.operators.reshape import unpivot
 
 
@@ -124,19 +124,21 @@ def summed_arrays(parts: DataFrame, col: str, size: int) -> np.ndarray:
     return total
 
 
-def pairwise_moments(df: DataFrame, cols: list[str]):
+def pairwise_moments(df: DataFrame, cols: list[str], centred: bool = False):
     """Pairwise-complete moments of every column pair in one pass.
 
     Each partition reduces its rows with NumPy to k-by-k matrices (counts of
     rows where both are non-null, sums of x over those rows, sums of x^2 and
     of x*y), after shifting each column by a rough centre from a first cheap
-    aggregate for numerical stability; Spark sums the partitions' matrices,
-    so one small set reaches the driver.
+    aggregate for numerical stability, unless they are ``centred``; Spark sums
+    the partitions' matrices, so one small set reaches the driver.
     """
     import pandas as pd
     k = len(cols)
-    centre_row = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"c{i}") for i, c in enumerate(cols)]).first()
-    centre = np.array([centre_row[f"c{i}"] if centre_row[f"c{i}"] is not None else 0.0 for i in range(k)])
+    centre = np.zeros(k)
+    if not centred:
+        centre_row = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"c{i}") for i, c in enumerate(cols)]).first()
+        centre = np.array([centre_row[f"c{i}"] if centre_row[f"c{i}"] is not None else 0.0 for i in range(k)])
     names = [f"c{i}" for i in range(k)]
     src = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
 
@@ -160,12 +162,12 @@ def pairwise_moments(df: DataFrame, cols: list[str]):
     return n, sx, sxx, sxy
 
 
-def pearson_pairs(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+def pearson_pairs(df: DataFrame, pairs: list[tuple[str, str]], centred: bool = False) -> DataFrame:
     """Pearson r and n of each pair over its pairwise-complete rows. r is
     NULL when n < 2 or a side is constant over those rows."""
     cols = sorted({c for p in pairs for c in p})
     idx = {c: i for i, c in enumerate(cols)}
-    n, sx, sxx, sxy = pairwise_moments(df, cols)
+    n, sx, sxx, sxy = pairwise_moments(df, cols, centred)
     out = []
     for x, y in pairs:
         i, j = idx[x], idx[y]
@@ -183,6 +185,40 @@ def pearson_pairs(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
     return df.sparkSession.createDataFrame(out, "x string, y string, n bigint, r double")
 
 
+def rankings(df: DataFrame, pairs: list[tuple[str, str]]) -> dict[tuple[str, str], tuple[str, str, int]]:
+    """For both sides of every pair: the column to rank, the one whose missing
+    rows to leave out, and the number of rows ranked. Pairs that are complete
+    in the same rows share their rankings, so a column without gaps is ranked
+    once for all others without."""
+    cols = sorted({c for p in pairs for c in p})
+    present = F.array_compact(F.array(*[F.when(F.col(c).isNotNull(), F.lit(c)) for c in cols]))
+    held = df.groupBy(present.alias("cols")).count().collect()
+    first: dict[tuple, tuple[str, str, int]] = {}
+    chosen = {}
+    for x, y in pairs:
+        rows = tuple(i for i, r in enumerate(held) if x in r["cols"] and y in r["cols"])
+        for a, b in ((x, y), (y, x)):
+            chosen[a, b] = first.setdefault((a, rows), (a, b, sum(held[i]["count"] for i in rows)))
+    return chosen
+
+
+def spearman_pairs(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """Rank correlation r and n of each pair over its pairwise-complete rows,
+    ties sharing their mean rank. r is NULL when n < 2 or a side is constant."""
+    chosen = rankings(df, pairs)
+    number = {ranking: i for i, ranking in enumerate(dict.fromkeys(chosen.values()))}
+    values = [F.struct(F.lit(i).alias("ranking"), F.when(F.col(b).isNotNull(), F.col(a).cast("double")).alias("value"))
+              for (a, b, _), i in number.items()]
+    long = df.withColumn("_row", F.monotonically_increasing_id()).select("_row", F.explode(F.array(*values)).alias("v"))
+    ranked = average_rank(long.select("_row", "v.*").filter(F.col("value").isNotNull()), ["ranking"], "value")
+    wide = ranked.groupBy("_row").agg(*[
+        F.max(F.when(F.col("ranking") == i, F.col("rank") - (m + 1) / 2)).alias(str(i)) for (_, _, m), i in number.items()])
+    ranks = [(str(number[chosen[x, y]]), str(number[chosen[y, x]])) for x, y in pairs]
+    found = pearson_pairs(wide, ranks, centred=True).toDF("rx", "ry", "n", "r")
+    names = df.sparkSession.createDataFrame([(*p, *r) for p, r in zip(pairs, ranks)], "x string, y string, rx string, ry string")
+    return names.join(found, ["rx", "ry"]).select("x", "y", "n", "r")
+
+
 def corr_with_target(df: DataFrame, features: list[str], target: str) -> DataFrame:
     """Each feature's Pearson correlation with one target column."""
     return pearson_pairs(df, [(f, target) for f in features]).select(
@@ -221,7 +257,7 @@ def auc_by_feature(df: DataFrame, features: list[str], label: str, positive=1) -
     positive row's value exceeds a random negative row's, ties counting one
     half. Uses class counts per distinct value and a scalable running count
     of negatives below each value (``prefix_counts``)."""
-    from tessera.operators.ordered import prefix_counts
+    from tessera.operators.ordered import average_rank, prefix_counts
     long = df.select(F.col(label), F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v")) for c in features])).alias("kv")
     ).select("kv.feature", "kv.v", label).filter(F.col("v").isNotNull())

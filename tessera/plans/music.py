@@ -183,24 +183,8 @@ TRACK_FEATURE_TOP_PAIRS_SQL = "WITH p AS (" + " UNION ALL ".join(
 
 
 def track_spearman_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """Rank correlation of every pair over its pairwise-complete rows.
-
-    Rows go to long form, one row per (pair, track) where both values exist;
-    each side is ranked within its pair (ties averaged) by the scalable
-    ``average_rank``, and Pearson correlation of the ranks follows."""
-    pairs = _pairs()
-    t = tracks(spark, root)
-    long = t.select("id", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("pair"), F.col(x).cast("double").alias("xv"), F.col(y).cast("double").alias("yv"))
-        for i, (x, y) in enumerate(pairs)])).alias("p")).select("id", "p.*").filter(
-        F.col("xv").isNotNull() & F.col("yv").isNotNull())
-    rx = O.average_rank(long, ["pair"], "xv", out="rx")
-    ry = O.average_rank(rx, ["pair"], "yv", out="ry")
-    g = ry.groupBy("pair").agg(F.regr_count("ry", "rx").alias("n"), F.regr_sxx("ry", "rx").alias("a"),
-                               F.regr_syy("ry", "rx").alias("b"), F.regr_sxy("ry", "rx").alias("c"))
-    names = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(pairs)], "pair int, x string, y string")
-    rho = F.when((F.col("a") > 0) & (F.col("b") > 0), F.col("c") / F.sqrt(F.col("a") * F.col("b")))
-    return F.broadcast(names).join(g, "pair", "left").select("x", "y", rho.alias("rho"))
+    """Rank correlation of every pair over its pairwise-complete rows."""
+    return S.spearman_pairs(tracks(spark, root), _pairs()).select("x", "y", F.col("r").alias("rho"))
 
 
 TRACK_SPEARMAN_MATRIX_SQL = "WITH base AS (SELECT * FROM tracks) " + " UNION ALL ".join(

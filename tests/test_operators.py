@@ -10,6 +10,7 @@ from tessera.operators import resampling as Rs
 from tessera.operators import udfs as U
 from tessera.operators.neighbours import knn
 from tessera.operators.ordered import average_rank, exact_quantiles, prefix_counts
+from tessera.operators.stats import rankings, spearman_pairs
 from tessera.operators.tuning import lowest_loss
 
 
@@ -154,3 +155,14 @@ def test_stratified_split_counts_missing_strata(spark):
 def test_boosting_stops_by_patience_alone():
     assert lowest_loss([3.0, 2.0, 2.5, 2.4, 2.3], 3) == (2, True)
     assert lowest_loss([3.0, 2.0, 2.5, 1.0], 3) == (4, False)
+
+
+def test_rank_correlation_ranks_columns_without_gaps_once(spark):
+    rows = [(1, 9, None), (2, 7, 1), (3, 8, 1), (4, 1, 5), (4, 1, 4)]
+    df = spark.createDataFrame(rows, "a int, b int, c int")
+    pairs = [("a", "b"), ("a", "c"), ("b", "c")]
+    chosen = rankings(df, pairs)
+    assert len(set(chosen.values())) == 5 and {n for _, _, n in chosen.values()} == {5, 4}
+    expected = df.toPandas().corr("spearman")
+    for r in spearman_pairs(df, pairs).collect():
+        assert abs(r.r - expected.loc[r.x, r.y]) < 1e-12
