@@ -35,6 +35,16 @@ def test_nearest_rows_equal_all_pairs(spark, n, copies):
     assert lists(nearest_rows(df, "id", "v", 4), "other") == {a: b for a, b in all_pairs(keys, vectors, 4).items() if b}
 
 
+def test_vectors_far_from_zero(spark):
+    """Rounding in products of large numbers must not cost a neighbour."""
+    vectors = np.random.default_rng(3).normal(0, 1e-3, (200, 9)) + 1e6
+    keys = list(range(len(vectors)))
+    df = spark.createDataFrame(list(zip(keys, vectors.tolist())), "id long, v array<double>")
+    got = lists(nearest_rows(df, "id", "v", 4), "other")
+    for key, near in all_pairs(keys, vectors, 4).items():
+        assert np.allclose([d for _, d in got[key]], [d for _, d in near], rtol=1e-9)
+
+
 def test_no_rows(spark):
     assert nearest_rows(spark.createDataFrame([], "id long, v array<double>"), "id", "v", 4).count() == 0
 
