@@ -166,3 +166,16 @@ def test_rank_correlation_ranks_columns_without_gaps_once(spark):
     expected = df.toPandas().corr("spearman")
     for r in spearman_pairs(df, pairs).collect():
         assert abs(r.r - expected.loc[r.x, r.y]) < 1e-12
+
+
+def test_knn_with_a_crowded_place(spark):
+    """A crowd at one place, a loose cloud and an outlier, each with its exact neighbours."""
+    rng = np.random.default_rng(4)
+    points = np.concatenate([np.full((400, 2), 7.0), rng.normal(7, 1e-3, (200, 2)), rng.uniform(0, 10, (60, 2)), [[900.0, -50.0]]])
+    asked = np.concatenate([points[::40], [[-300.0, 2.0]]])
+    frame = lambda rows: spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(rows)], "id long, x double, y double")
+    got = {}
+    for r in knn(frame(points), frame(asked), "id", "x", "y", 10, []).orderBy("q_key", "dist", "n_key").collect():
+        got.setdefault(r.q_key, []).append(r.n_key)
+    distances = [np.sqrt(((points - q) ** 2).sum(1)) for q in asked]
+    assert got == {i: [int(j) for j in np.lexsort((np.arange(len(points)), d))[:10]] for i, d in enumerate(distances)}
