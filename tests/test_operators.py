@@ -11,7 +11,7 @@ from tessera.operators import udfs as U
 from tessera.operators.neighbours import knn
 from tessera.operators.ordered import average_rank, exact_quantiles, prefix_counts
 from tessera.operators.stats import rankings, spearman_pairs
-from tessera.operators.tuning import lowest_loss
+from tessera.operators.tuning import lowest_loss, packed
 
 
 def test_transpose_and_nest_round_trip(spark):
@@ -179,3 +179,10 @@ def test_knn_with_a_crowded_place(spark):
         got.setdefault(r.q_key, []).append(r.n_key)
     distances = [np.sqrt(((points - q) ** 2).sum(1)) for q in asked]
     assert got == {i: [int(j) for j in np.lexsort((np.arange(len(points)), d))[:10]] for i, d in enumerate(distances)}
+
+
+def test_training_rows_lie_in_few_parts_without_earlier_steps(spark):
+    rows = packed(spark.range(1000).repartition(150).withColumn("x", F.col("id") * 2), "id")
+    assert rows.rdd.getNumPartitions() == 2 * spark.sparkContext.defaultParallelism
+    assert "Range" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert rows.agg(F.sum("x")).first()[0] == 999000
