@@ -8,6 +8,7 @@ from tessera.operators import features as Fe
 from tessera.operators import reshape as R
 from tessera.operators import resampling as Rs
 from tessera.operators import udfs as U
+from tessera.operators.frames import sample_n, seeded_uniform
 from tessera.operators.neighbours import knn
 from tessera.operators.ordered import average_rank, exact_quantiles, prefix_counts
 from tessera.operators.stats import rankings, spearman_pairs
@@ -186,3 +187,10 @@ def test_training_rows_lie_in_few_parts_without_earlier_steps(spark):
     assert rows.rdd.getNumPartitions() == 2 * spark.sparkContext.defaultParallelism
     assert "Range" not in rows._jdf.queryExecution().executedPlan().toString()
     assert rows.agg(F.sum("x")).first()[0] == 999000
+
+
+def test_sample_is_the_smallest_hashes(spark):
+    df = spark.range(30000)
+    every = [r.id for r in df.orderBy(seeded_uniform(5, "id"), "id").collect()]
+    for n in (0, 1, 700, 40000):
+        assert sorted(r.id for r in sample_n(df, n, 5, "id").collect()) == sorted(every[:n])
