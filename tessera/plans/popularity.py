@@ -154,9 +154,11 @@ def popularity_lasso_grid(spark: SparkSession, root: str, penalties=(0.01, 0.1,
     """Cross-validated RMSE of the title-word lasso for every combination of
     penalty and vocabulary size. Tokens are counted once per fold and
     vocabulary size; each penalty then refits only the regression."""
-    train = kfold(track_frame(spark, root).filter(F.col("label").isNotNull()), "id", seed, folds)
+    train = tracks(spark, root).select("id", "name", F.col("popularity").cast("double").alias("label"))
+    train = kfold(train.filter(F.col("label").isNotNull()), "id", seed, folds)
     train = RegexTokenizer(inputCol="name", outputCol="words", pattern=r"[\p{L}\p{N}']+", gaps=False) \
-        .transform(train).select("id", "label", "words", "fold").persist()
+        .transform(train).select("id", "label", "words", "fold")
+    train = T.packed(train, "id")
     scores: dict[tuple[float, int], list[float]] = {}
     for k in range(folds):
         fit, held = train.filter(F.col("fold") != k), train.filter(F.col("fold") == k)
@@ -164,8 +166,9 @@ def popularity_lasso_grid(spark: SparkSession, root: str, penalties=(0.01, 0.1,
             cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=v).fit(fit)
             f2, h2 = cv.transform(fit).persist(), cv.transform(held)
             for pen in penalties:
+                # Sums over word pairs are large; merging them in more steps leaves few for Spark's driver.
                 m = LinearRegression(labelCol="label", featuresCol="features", regParam=pen,
-                                     elasticNetParam=1.0).fit(f2)
+                                     elasticNetParam=1.0, aggregationDepth=4).fit(f2)
                 scores.setdefault((pen, v), []).append(M.scalar(m.transform(h2), M.rmse("label", "prediction")))
             f2.unpersist()
     train.unpersist()
