@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tessera.operators import ingest as I
 from tessera.operators import metrics as M
 from tessera.operators import ordered as O
+from tessera.operators import tuning as T
 from tessera.operators.features import GroupMeanImputer
 from tessera.operators.resampling import kfold, split_random
 from tessera.plans.passengers import passengers, title_group_of, title_of
@@ -71,7 +72,7 @@ def grid_search(train: DataFrame, folds: int = 5, seed: int = 5):
     tree = DecisionTreeClassifier(labelCol="label", featuresCol="features", seed=1)
     grid = (ParamGridBuilder().addGrid(tree.maxDepth, [2, 3, 4, 5, 6, 8])
             .addGrid(tree.minInstancesPerNode, [1, 5, 20]).build())
-    data = kfold(train, "PassengerId", seed, folds).persist()
+    data = T.packed(kfold(train, "PassengerId", seed, folds), "PassengerId")
     scores = []
     for k in range(folds):  # the features of a fold are the same for every setting
         prep = Pipeline(stages=feature_stages()).fit(data.filter(F.col("fold") != k))
