@@ -115,7 +115,7 @@ def fit_network(train: DataFrame, epochs: int = 100, patience: int = 15, seed: i
     validation log loss after each, and keeps the weights of the best
     validation epoch (stopping once ``patience`` epochs pass without a gain).
     Returns (feature model, network, loss history)."""
-    split = split_random(train, "PassengerId", seed, 1 - valid_share, out="_fit")
+    split = T.packed(split_random(train, "PassengerId", seed, 1 - valid_share, out="_fit"), "PassengerId")
     prep = Pipeline(stages=feature_stages(scale=True)).fit(split.filter("_fit"))
     data = prep.transform(split).select("PassengerId", "label", "features", "_fit").persist()
     fit_rows = data.filter("_fit")
@@ -143,6 +143,7 @@ def fit_network(train: DataFrame, epochs: int = 100, patience: int = 15, seed: i
     final = MultilayerPerceptronClassifier(labelCol="label", featuresCol="features", layers=layers, maxIter=0,
                                            initialWeights=best_w, seed=seed).fit(fit_rows) if best_w is not None else model
     data.unpersist()
+    split.unpersist()
     return prep, final, history
 
 
