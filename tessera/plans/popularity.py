@@ -77,7 +77,7 @@ def held_out_predictions(train: DataFrame, settings: dict[str, list[Estimator]],
     training row, each predicted by models fitted without its fold."""
     names = [f"{member}_{i}" for member, tried in settings.items() for i in range(len(tried))]
     learners = [learner for tried in settings.values() for learner in tried]
-    data = kfold(train, "id", seed, folds).persist()
+    data = T.packed(kfold(train, "id", seed, folds), "id")
     parts = []
     for k in range(folds):
         features = feature_steps().fit(data.filter(F.col("fold") != k))
@@ -137,7 +137,7 @@ def predict_stack(stack: Stack, rows: DataFrame, with_members: bool = False) ->
 def track_popularity_stack(spark: SparkSession, root: str) -> DataFrame:
     """Fit the stack on labelled tracks, predict unlabelled ones, and write
     the predictions, the blend weights and the error of every setting tried."""
-    frame = track_frame(spark, root).persist()
+    frame = T.packed(track_frame(spark, root), "id")
     stack = fit_stack(frame.filter(F.col("label").isNotNull()))
     base = I.run_location(spark, "track_popularity_stack", root)
     spark.createDataFrame([("(Intercept)", stack.intercept), *stack.weights.items()], "term string, weight double") \
