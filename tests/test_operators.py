@@ -194,3 +194,11 @@ def test_sample_is_the_smallest_hashes(spark):
     every = [r.id for r in df.orderBy(seeded_uniform(5, "id"), "id").collect()]
     for n in (0, 1, 700, 40000):
         assert sorted(r.id for r in sample_n(df, n, 5, "id").collect()) == sorted(every[:n])
+
+
+def test_packed_rows_lie_in_order(spark):
+    from tessera.operators.tuning import packed
+    rows = packed(spark.range(100).withColumn("kind", F.col("id") % 3), "id", 2, ["kind"])
+    found = [tuple(r) for r in rows.select(F.spark_partition_id(), "kind", "id").collect()]
+    assert found == sorted(found) and {part for part, _, _ in found} == {0, 1} and len(found) == 100
+    rows.unpersist()
