@@ -197,7 +197,6 @@ def test_sample_is_the_smallest_hashes(spark):
 
 
 def test_packed_rows_lie_in_order(spark):
-    from tessera.operators.tuning import packed
     rows = packed(spark.range(100).withColumn("kind", F.col("id") % 3), "id", 2, ["kind"])
     found = [tuple(r) for r in rows.select(F.spark_partition_id(), "kind", "id").collect()]
     assert found == sorted(found) and {part for part, _, _ in found} == {0, 1} and len(found) == 100
