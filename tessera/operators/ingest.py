batted_ball_ingest: shuffle each ball once for the merge, not twice

Symptom: Loading 0.03 GB of balls shuffled 885 MB, about thirty times the input.
Evidence: Every row was compared with all others to drop exact copies, once for the quarantine and once for the merge, and then grouped by bip_id again; that grouping carried each column twice.
Fix: Rows are validated first, only invalid ones are compared for copies, and the merge drops the copies of valid ones. latest_per_key keeps one struct per key instead of two, which also serves the sensor jobs.
Effect: at 1 GB of input CPU 652 -> 438 s, shuffle 8.83 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3973 -> 1938 s, shuffle 50.80 -> 22.96 GB, spill 19.84 -> 7.90 GB, read 7.57 -> 7.57 GB, longest task 41 -> 29 s, peak JVM execution memory of a task 1074 -> 1040 MB; with hot keys, at 1 GB of input CPU 626 -> 439 s, shuffle 8.80 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -54,9 +54,8 @@ def latest_per_key(df: DataFrame, keys: list[str], order: str | None) -> DataFra
     deterministic)."""
     if order is None:
         return df.dropDuplicates(keys)
-    others = [c for c in df.columns if c not in keys]
-    best = F.max_by(F.struct(*[F.col(c) for c in others]), F.struct(F.col(order), *[F.col(c) for c in others]))
-    return df.groupBy(*keys).agg(best.alias("_r")).select(*keys, "_r.*").select(*df.columns)
+    others = [c for c in dict.fromkeys([order, *df.columns]) if c not in keys]
+    return df.groupBy(*keys).agg(F.max(F.struct(*others)).alias("_r")).select(*keys, "_r.*").select(*df.columns)
 
 
 def _names(spark: SparkSession, path: str) -> list[str]:

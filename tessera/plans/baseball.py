@@ -292,14 +292,16 @@ def ingest_batted_balls(spark: SparkSession, root: str, target: str, quarantine:
     """Validate the raw feed, write invalid rows with their reasons to a new
     run folder under ``quarantine`` and merge the valid ones into ``target`` by bip_id,
     partitioned by game_date."""
-    raw = balls(spark, root).distinct()
+    raw = balls(spark, root)
     parks = read_table(spark, root, "parks").select("park", F.lit(True).alias("_known"))
     raw = raw.join(parks, "park", "left")
     rules = [("unknown park", F.col("_known").isNull())] + ingest_rules()
     valid, invalid = quarantine_split_cols(raw, rules)
     cols = balls(spark, root).columns
-    invalid.select(*cols, "reason").write.mode("errorifexists").parquet(f"{quarantine}/run-{I.new_version()}")
-    I.merge_by_key(spark, valid.select(*cols), target, ["bip_id"], "game_date")
+    # The merge keeps one row per ball, so only invalid rows are compared with each other here.
+    invalid.select(*cols, "reason").distinct().write.mode("errorifexists").parquet(f"{quarantine}/run-{I.new_version()}")
+    unsigned = {c: F.when(F.col(c) == 0, 0.0).otherwise(F.col(c)) for c, kind in raw.dtypes if kind == "double"}
+    I.merge_by_key(spark, valid.withColumns(unsigned).select(*cols), target, ["bip_id"], "game_date")  # -0.0 is stored as 0.0
 
 
 def quarantine_split_cols(df: DataFrame, rules):

@@ -1,4 +1,5 @@
 import math
+import tempfile
 
 import numpy as np
 import pytest
@@ -109,3 +110,31 @@ def test_quantiles_within_rank_error(spark, root):
         n = len(vals)
         lo, hi = np.searchsorted(vals, r.value, "left"), np.searchsorted(vals, r.value, "right")
         assert lo - 0.01 * n <= r.q * n <= hi + 0.01 * n
+
+
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_valid_balls_move_only_in_the_merge(spark, root, monkeypatch):
+    moves = []
+    monkeypatch.setattr(B.I, "merge_by_key", lambda spark, incoming, *_: moves.append(_shuffles(incoming)))
+    work = tempfile.mkdtemp(prefix="ingest-test-")
+    B.ingest_batted_balls(spark, root, f"{work}/clean", f"{work}/invalid")
+    assert moves == [0]
+
+
+def test_ingest_of_copies_gaps_and_negative_zeros(spark, root):
+    work = tempfile.mkdtemp(prefix="ingest-test-")  # the rows below are made up for the test
+    one = B.batted_ball_ingest(spark, root).limit(1).drop("bip_id", "plate_x", "launch_speed", "bearing")
+    odd = spark.createDataFrame([(1, -0.0, 90.0, "left"), (1, -0.0, 90.0, "left"), (2, 0.5, None, "left"),
+                                 (3, 0.5, 90.0, "up"), (3, 0.5, 90.0, "up"), (4, 0.5, 200.0, "left")],
+                                "bip_id bigint, plate_x double, launch_speed double, bearing string")
+    odd.crossJoin(one).write.parquet(f"{work}/batted_balls.parquet")
+    spark.read.parquet(f"{root}/parks.parquet").write.parquet(f"{work}/parks.parquet")
+    for _ in range(2):
+        B.ingest_batted_balls(spark, work, f"{work}/clean", f"{work}/invalid")
+        kept = B.I.read_versioned(spark, f"{work}/clean", "game_date").orderBy("bip_id").collect()
+        assert [(r.bip_id, str(r.plate_x), r.launch_speed) for r in kept] == [(1, "0.0", 90.0), (2, "0.5", None)]
+    refused = spark.read.parquet(f"{work}/invalid/*").groupBy("bip_id", "reason").count().orderBy("bip_id").collect()
+    assert list(map(tuple, refused)) == [(3, "bad bearing", 2), (4, "launch speed outside (0, 130]", 2)]  # one per run

@@ -201,3 +201,13 @@ def test_packed_rows_lie_in_order(spark):
     found = [tuple(r) for r in rows.select(F.spark_partition_id(), "kind", "id").collect()]
     assert found == sorted(found) and {part for part, _, _ in found} == {0, 1} and len(found) == 100
     rows.unpersist()
+
+
+def test_latest_row_per_key_moves_each_column_once(spark):
+    from tessera.operators.ingest import latest_per_key
+    rows = spark.createDataFrame([(1, 5, None), (1, 7, "a"), (1, 7, "b"), (1, None, "z"), (None, None, None), (None, 2, None)],
+                                 "k int, t int, v string")
+    latest = latest_per_key(rows, ["k"], "t")
+    assert sorted(map(tuple, latest.collect()), key=str) == [(1, 7, "b"), (None, 2, None)]
+    plan = latest._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("struct(") == 1
