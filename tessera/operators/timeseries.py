@@ -37,11 +37,12 @@ def fill_gaps(df: DataFrame, series: list[str], ts: str, measures: list[str], fl
 
 def _with_trends(df: DataFrame, series: list[str], ts: str, values: list[str], period: int) -> DataFrame:
     """Add ``c_trend`` for each column: the mean of two windows one row apart,
-    the second being the next row's first. Running counts tell whether both are full."""
+    the second being the next row's first. Running counts tell whether both are
+    full, so the windows, which go over ``period`` rows for each row, only add up."""
     half = period // 2
     order = W.partitionBy(*series).orderBy(ts)
     known = lambda v, end: F.count(v).over(order.rowsBetween(W.unboundedPreceding, end))
-    means = df.select("*", *[F.avg(v).over(order.rowsBetween(-half, half - 1)).alias(f"_{v}_window") for v in values],
+    means = df.select("*", *[(F.sum(v).over(order.rowsBetween(-half, half - 1)) / period).alias(f"_{v}_window") for v in values],
                       *[(known(v, half) - known(v, -half - 1) == period + 1).alias(f"_{v}_full") for v in values])
     both = lambda v: (F.col(f"_{v}_window") + F.lead(f"_{v}_window").over(order)) / 2.0
     return means.select(*df.columns, *[F.when(F.col(f"_{v}_full"), both(v)).alias(f"{v}_trend") for v in values])

@@ -1,4 +1,6 @@
+import functools
 import math
+import operator
 
 import numpy as np
 import pytest
@@ -89,3 +91,18 @@ def test_offsets_are_learned_without_joining_readings(spark, root):
 def test_daily_cycles_are_removed_in_one_pass(spark, root):
     assert _moves(Se.decomposed_measures(spark, root)) == (1, 0)
     assert _moves(Se.sensor_decompose_many(spark, root)) == (1, 0)
+
+
+def test_trend_windows_only_add_up(spark):
+    values = [None, *map(float, range(1, 31)), float("nan"), *[0.1] * 26, None, *[0.3] * 10]
+    rows = spark.createDataFrame(list(enumerate(values)), "h int, v double").selectExpr(
+        "1 AS s", "timestamp_ntz'2021-03-01 00:00:00' + make_dt_interval(0, h) AS t", "v")
+    trends = TS._with_trends(rows, ["s"], "t", ["v"], 24)
+    assert "avg(" not in trends._jdf.queryExecution().optimizedPlan().toString()
+    for i, r in enumerate(trends.orderBy("t").collect()):
+        around = values[i - 12:i + 13] if i >= 12 else []
+        if len(around) < 25 or None in around:
+            assert r.v_trend is None
+        else:
+            expected = (functools.reduce(operator.add, around[:-1]) / 24 + functools.reduce(operator.add, around[1:]) / 24) / 2
+            assert r.v_trend == expected or (math.isnan(r.v_trend) and math.isnan(expected))
